@@ -1,0 +1,22 @@
+"""Join helpers: size-checked broadcast of lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task.
+LOOKUP_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Lookups (area codes, suburbs, census) are small files, so the check is a
+    cheap bounded count. A lookup over the bound is left to a shuffle join,
+    where adaptive execution still picks broadcast if its runtime size allows.
+    Data-derived sides that grow with the listings are never passed here.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
