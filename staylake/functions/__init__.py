@@ -9,7 +9,7 @@ from staylake.functions.numbers import (
     round_ratio,
     safe_ratio,
 )
-from staylake.functions.text import NULL_TOKENS, clean_name, null_tokens, nfc
+from staylake.functions.text import NULL_TOKENS, clean_name, nfc, nfc_strip, null_tokens
 
 __all__ = [
     "NULL_TOKENS",
@@ -20,6 +20,7 @@ __all__ = [
     "is_integer_text",
     "month_ordinal",
     "nfc",
+    "nfc_strip",
     "null_tokens",
     "percent_change_text",
     "round_ratio",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Signed decimal text: optional sign, digits with an optional fraction, or a bare fraction.
 INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same with at most 18 integer digits: such text always fits a long after rounding.
+SHORT_INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]{1,18}(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _c(col: Column | str) -> Column:
@@ -14,9 +16,13 @@ def _c(col: Column | str) -> Column:
 
 
 def is_integer_text(col: Column | str) -> Column:
-    """True when the text is signed decimal text that fits a 64-bit integer after rounding."""
+    """True when the text is signed decimal text that fits a 64-bit integer after rounding.
+
+    The short-pattern test settles almost every value with one regex; only
+    text with more than 18 integer digits is parsed to see if it fits.
+    """
     c = _c(col)
-    return c.rlike(INTEGER_TEXT_PATTERN) & integer_text(c).isNotNull()
+    return c.rlike(SHORT_INTEGER_TEXT_PATTERN) | integer_text(c).isNotNull()
 
 
 def integer_text(col: Column | str) -> Column:
@@ -29,7 +35,10 @@ def integer_text(col: Column | str) -> Column:
     """
     c = _c(col)
     head = F.regexp_extract(c, r"^([+-]?[0-9]*(?:\.[0-9])?)", 1)
-    return F.when(c.rlike(INTEGER_TEXT_PATTERN), F.round(head.try_cast("decimal(38,1)"), 0).try_cast("long"))
+    fraction_path = F.round(head.try_cast("decimal(38,1)"), 0).try_cast("long")
+    # Plain integers (the bulk of the data) take the cheap integral cast; coalesce
+    # evaluates the fraction path only when that cast yields nothing.
+    return F.when(c.rlike(INTEGER_TEXT_PATTERN), F.coalesce(c.try_cast("long"), fraction_path))
 
 
 def round_ratio(num: Column, den: Column, digits: int = 0) -> Column:

@@ -33,6 +33,16 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v), na_action="ignore")
 
 
+@F.pandas_udf(T.StringType())
+def _nfc_strip(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip(), na_action="ignore")
+
+
+def nfc_strip(col: Column | str) -> Column:
+    """NFC form with outer white space removed, case kept. Apply to distinct values."""
+    return _nfc_strip(F.col(col) if isinstance(col, str) else col)
+
+
 def nfc(col: Column | str) -> Column:
     """Unicode NFC form (composed accents). Spark has no built-in for this.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions import dmy_date, integer_text, null_tokens
+from staylake.functions import dmy_date, integer_text, is_integer_text, null_tokens
 from staylake.sources.landing import G01_FIELDS, G02_FIELDS
 from staylake.sources.routing import LISTINGS_PATTERN, full_match, month_of_path
 from staylake.sources.tables import RAW_LISTING_FIELDS
@@ -61,6 +61,8 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
     def bad(f: str) -> Column:
         if f in FLAG_FIELDS:
             return F.col(f).isNotNull() & (F.length(f) > 1)
+        if f in INTEGER_FIELDS:
+            return F.col(f).isNotNull() & ~is_integer_text(F.col(f))
         return F.col(f).isNotNull() & F.col(f"_t_{f}").isNull()
 
     reason = F.lit(None).cast("string")
@@ -84,6 +86,11 @@ def stage_listings(raw: DataFrame) -> DataFrame:
     return typed_listing_rows(raw).where(F.col("_reason").isNull()).select(*STAGED_LISTING_COLUMNS)
 
 
+def staged_with_source(raw: DataFrame) -> DataFrame:
+    """Staged listing rows together with the path of the file each came from."""
+    return typed_listing_rows(raw).where(F.col("_reason").isNull()).select("source_file", *STAGED_LISTING_COLUMNS)
+
+
 def quarantine_listing_rows(raw: DataFrame) -> DataFrame:
     """Every listing line that fails typing, with the first field at fault and its raw text."""
     rows = typed_listing_rows(raw).where(F.col("_reason").isNotNull())

@@ -9,9 +9,16 @@ team calls the plans directly on their own sources.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import marts, staging, star
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from staylake.plans import census, cleaning, corrected, delivery, graph, history, market, marts, models, refresh, staging, star
+from staylake.session import warehouse_dir
+from staylake.sources.routing import route_files
 from staylake.sources.tables import RawSources, read_raw_tables
 
 
@@ -49,6 +56,14 @@ class Star:
     def fact(self) -> DataFrame:
         return star.fact_table(self.staged, self.lga)
 
+    @property
+    def staged_rows(self) -> DataFrame:
+        return staging.staged_with_source(self.raw.listings)
+
+    @property
+    def snapshot(self) -> DataFrame:
+        return history.latest_listing_snapshot(self.staged_rows, self.raw.manifest)
+
 
 def _star(spark: SparkSession, folder: str) -> Star:
     return Star(read_raw_tables(spark, folder))
@@ -186,3 +201,348 @@ def dm_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 3: hosts and active revenue per month and host area."""
     s = _star(spark, folder)
     return marts.host_neighbourhood(s.listing, s.hosting, s.lga)
+
+
+# Snapshots and history ----------------------------------------------------
+
+
+def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per listing and month; the file landed last wins."""
+    return _star(spark, folder).snapshot
+
+
+def listing_month_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing-months delivered more than once."""
+    return history.listing_month_duplicates(_star(spark, folder).staged_rows)
+
+
+def listing_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest attributes of every listing with first and last month seen."""
+    return history.listing_current_state(_star(spark, folder).snapshot)
+
+
+def host_current_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated host dimension."""
+    return history.host_current_dim(_star(spark, folder).snapshot)
+
+
+def host_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Slowly changing host dimension with validity months."""
+    return history.host_scd2_history(_star(spark, folder).snapshot)
+
+
+def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of unchanged nightly price per listing."""
+    return history.listing_price_history(_star(spark, folder).snapshot)
+
+
+def listing_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month price changes per listing."""
+    return history.listing_price_changes(_star(spark, folder).snapshot)
+
+
+def host_listing_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings handed from one host to another."""
+    return history.host_listing_transfers(_star(spark, folder).snapshot)
+
+
+def listing_churn_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New, returning and departed listings per month."""
+    return history.listing_churn_by_month(_star(spark, folder).staged)
+
+
+def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings missing from a month between their first and last."""
+    return history.listing_gaps(_star(spark, folder).staged)
+
+
+def listing_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime summary per listing."""
+    return history.listing_lifetime(_star(spark, folder).staged)
+
+
+def superhost_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose superhost flag changed between their flagged months."""
+    return history.superhost_transitions(_star(spark, folder).snapshot)
+
+
+# Market -------------------------------------------------------------------
+
+
+def price_percentiles_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact active price percentiles per neighbourhood and month."""
+    return market.price_percentiles_by_area(_star(spark, folder).snapshot)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Active listings outside their group's interquartile fences."""
+    return market.price_outliers(_star(spark, folder).snapshot)
+
+
+def price_rank_within_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Price rank of active listings within neighbourhood and month."""
+    return market.price_rank_within_area(_star(spark, folder).snapshot)
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of active prices."""
+    return market.approx_price_quantiles(_star(spark, folder).snapshot)
+
+
+def approx_distinct_listings_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct listings per neighbourhood and month."""
+    return market.approx_distinct_listings_by_area(_star(spark, folder).staged)
+
+
+def review_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings in bands of ten per month."""
+    return market.review_score_histogram(_star(spark, folder).snapshot)
+
+
+def review_subscore_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of review sub-scores with the rating per month."""
+    return market.review_subscore_correlation(_star(spark, folder).snapshot)
+
+
+def room_type_mix_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Room type shares per neighbourhood and month."""
+    return market.room_type_mix_by_area(_star(spark, folder).snapshot)
+
+
+def revenue_rollup_area_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue with subtotals by month, neighbourhood and room type."""
+    return market.revenue_rollup_area_room(_star(spark, folder).snapshot)
+
+
+def top_hosts_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten highest-revenue hosts per month."""
+    return market.top_hosts_by_revenue(_star(spark, folder).snapshot)
+
+
+def top_neighbourhoods_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Five highest-revenue neighbourhoods per month."""
+    return market.top_neighbourhoods_by_revenue(est_rev(spark, folder))
+
+
+def rolling_revenue_three_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month rolling revenue per neighbourhood."""
+    return market.rolling_revenue_three_months(est_rev(spark, folder))
+
+
+def cumulative_stays_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Running booked nights per neighbourhood in calendar order."""
+    return market.cumulative_stays_by_area(total_stays(spark, folder))
+
+
+def occupancy_by_room_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked share of the next 30 nights per room type and month."""
+    return market.occupancy_by_room_type(_star(spark, folder).snapshot)
+
+
+def price_per_guest(spark: SparkSession, folder: str) -> DataFrame:
+    """Price per guest by room type, capacity and month."""
+    return market.price_per_guest(_star(spark, folder).snapshot)
+
+
+def host_portfolio_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts and listings by portfolio size band per month."""
+    return market.host_portfolio_size(_star(spark, folder).staged)
+
+
+def host_tenure_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts and listings by the year the host joined."""
+    return market.host_tenure_cohorts(_star(spark, folder).snapshot)
+
+
+def monthly_market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-market figures per month."""
+    return market.monthly_market_summary(_star(spark, folder).staged)
+
+
+def stratified_listing_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Reproducible stratified sample of listing-months with weights."""
+    return market.stratified_listing_sample(_star(spark, folder).snapshot, fraction, seed)
+
+
+# Census -------------------------------------------------------------------
+
+
+def census_lga_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Area codes with census population and medians."""
+    raw = read_raw_tables(spark, folder)
+    return census.census_lga_profile(staging.stage_lga_codes(raw.codes), raw.census_g01, raw.census_g02)
+
+
+def census_age_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Census age bands unpivoted with shares."""
+    return census.census_age_shares(read_raw_tables(spark, folder).census_g01)
+
+
+def census_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing sum checks of the census population table."""
+    return census.census_consistency_check(read_raw_tables(spark, folder).census_g01)
+
+
+def census_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Area codes missing from the code file or a census table."""
+    raw = read_raw_tables(spark, folder)
+    return census.census_code_coverage(raw.codes, raw.census_g01, raw.census_g02)
+
+
+def listings_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Active listings per thousand residents per area and month."""
+    s = _star(spark, folder)
+    return census.listings_per_capita(s.staged, s.codes, s.raw.census_g01)
+
+
+def revenue_vs_rent(spark: SparkSession, folder: str) -> DataFrame:
+    """Median listing revenue against median residential rent."""
+    s = _star(spark, folder)
+    return census.revenue_vs_rent(s.snapshot, s.codes, s.raw.census_g02)
+
+
+# Deliveries ---------------------------------------------------------------
+
+
+def route_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw table and month of every landed file."""
+    return route_files(read_raw_tables(spark, folder).manifest)
+
+
+def new_files_since(spark: SparkSession, folder: str, since: str = "2020-11-01 00:00:00", until: str = "2020-12-31 00:00:00") -> DataFrame:
+    """Files a refresh at ``until`` sees that one at ``since`` did not."""
+    return delivery.new_files_since(read_raw_tables(spark, folder).manifest, since, until)
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines delivered, staged and quarantined per listing file."""
+    raw = read_raw_tables(spark, folder)
+    return delivery.file_load_audit(raw.listings, raw.manifest)
+
+
+def on_time_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines per month landed on time versus late."""
+    s = _star(spark, folder)
+    return delivery.on_time_monthly_counts(s.staged_rows, s.raw.manifest)
+
+
+def null_token_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How each raw listing field encodes missing values."""
+    return delivery.null_token_profile(read_raw_tables(spark, folder).listings)
+
+
+def marts_as_of_cutoff(spark: SparkSession, folder: str, cutoff: str = "2020-12-01 00:00:00") -> DataFrame:
+    """Mart 1 as a refresh at ``cutoff`` would have built it from the files landed by then."""
+    raw = read_raw_tables(spark, folder)
+    landed = raw.manifest.where(F.col("landed_at") <= F.to_timestamp(F.lit(cutoff))).select(F.col("path").alias("source_file"))
+    s = Star(raw.with_listings(raw.listings.join(landed.distinct(), "source_file", "left_semi")))
+    return marts.build_mart(s.fact, s.listing, s.hosting, marts.AREA)
+
+
+# Cleaning and corrected marts ---------------------------------------------
+
+
+def neighbourhood_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings of each neighbourhood."""
+    return cleaning.neighbourhood_name_variants(_star(spark, folder).staged)
+
+
+def unmatched_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhoods that match no area name."""
+    s = _star(spark, folder)
+    return cleaning.unmatched_neighbourhoods(s.listing, s.lga)
+
+
+def host_area_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Host neighbourhoods resolved to area codes."""
+    s = _star(spark, folder)
+    return cleaning.host_area_resolution(s.staged, s.codes, s.suburbs)
+
+
+def dm_host_neighbourhood_by_suburb(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart 3 with suburbs resolved and each row counted once."""
+    s = _star(spark, folder)
+    return cleaning.dm_host_neighbourhood_by_suburb(s.staged, s.codes, s.suburbs)
+
+
+def dm_listing_neighbourhood_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart 1 with changes in calendar month order."""
+    s = _star(spark, folder)
+    return corrected.dm_listing_neighbourhood_calendar(s.fact, s.listing, s.hosting)
+
+
+def dm_listing_neighbourhood_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart 1 over de-duplicated listing-months."""
+    return corrected.dm_listing_neighbourhood_dedup(_star(spark, folder).snapshot)
+
+
+# Graph and models ---------------------------------------------------------
+
+
+def host_listing_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts linked through shared listings."""
+    return graph.host_listing_components(_star(spark, folder).staged)
+
+
+def _warehouse(spark: SparkSession, folder: str) -> refresh.Warehouse:
+    """The warehouse of one source folder, under the session's warehouse directory."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.Warehouse(spark, f"{warehouse_dir(spark)}/staylake/{tag}")
+
+
+def _model_path(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{_warehouse(spark, folder).root}/models/{name}"
+
+
+def price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted prices for the last two months."""
+    return models.price_model(_star(spark, folder).snapshot, _model_path(spark, folder, "price_model"))
+
+
+def superhost_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Superhost scores for the last two months."""
+    return models.superhost_model(_star(spark, folder).snapshot, _model_path(spark, folder, "superhost_model"))
+
+
+def price_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Five price and capacity segments."""
+    return models.price_segments_kmeans(_star(spark, folder).snapshot)
+
+
+def active_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's active listings per neighbourhood."""
+    return models.active_count_forecast(_star(spark, folder).listing)
+
+
+# Refresh ------------------------------------------------------------------
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables from the delivered files into the session's warehouse; row count per table."""
+    wh = _warehouse(spark, folder)
+    return refresh.full_refresh(read_raw_tables(spark, folder), wh)
+
+
+def property_mart_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart 2 read back from the warehouse, sorted by its keys (nulls last).
+
+    Reads the stored table of the last refresh; builds it first if the
+    warehouse has none yet.
+    """
+    wh = _warehouse(spark, folder)
+    try:
+        mart = wh.read("datamart", "dm_property_type")
+    except (FileNotFoundError, AnalysisException):
+        refresh.full_refresh(read_raw_tables(spark, folder), wh).collect()
+        mart = wh.read("datamart", "dm_property_type")
+    cols = dm_property_type_columns()
+    return mart.select(*cols).orderBy(*[F.asc_nulls_last(c) for c in ("property_type", "room_type", "accommodates", "month_year")])
+
+
+def dm_property_type_columns() -> list[str]:
+    """Column order of mart 2."""
+    return [
+        "month_year", "total_listings", "property_type", "room_type", "accommodates", "active_listings_rate",
+        *marts.PRICE_COLUMNS, "total_distinct_hosts", "total_superhost_count", "true_avg_review_score_rating",
+        "percentage_change_active", "percentage_change_inactive", "total_number_of_stays", "avg_rev",
+    ]
