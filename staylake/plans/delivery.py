@@ -40,7 +40,7 @@ def file_load_audit(raw_listings: DataFrame, manifest: DataFrame) -> DataFrame:
     counts = (
         typed_listing_rows(raw_listings)
         .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_reason").isNull()).alias("staged_lines"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_valid")).alias("staged_lines"))
     )
     out = files.join(F.broadcast(per_month.select("_o", "_first_later")), "_o", "left").join(
         counts, files["path"] == counts["source_file"], "left"

@@ -39,7 +39,8 @@ QUARANTINE_COLUMNS = ("source_file", "listing_id", "month_year", "reason", "raw_
 
 
 def typed_listing_rows(raw: DataFrame) -> DataFrame:
-    """Raw listing lines typed, with ``_reason`` and ``_raw_value`` naming the first bad field.
+    """Raw listing lines typed, with ``_valid`` and, for invalid lines, ``_reason`` and ``_raw_value``
+    naming the first bad field.
 
     Only lines of listing files (path fully matching the listing pattern) are
     kept. The result has every staged column plus ``source_file``. Typing runs
@@ -65,6 +66,9 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
             return F.col(f).isNotNull() & ~is_integer_text(F.col(f))
         return F.col(f).isNotNull() & F.col(f"_t_{f}").isNull()
 
+    valid = F.lit(True)
+    for f in checked:
+        valid = valid & ~bad(f)
     reason = F.lit(None).cast("string")
     raw_value = F.lit(None).cast("string")
     for f in reversed(checked):
@@ -78,22 +82,22 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
             out.append(F.col(f"_t_{f}").alias(f))
         else:
             out.append(F.col(f))
-    return typed.select(F.col("source_file"), *out, reason.alias("_reason"), raw_value.alias("_raw_value"))
+    return typed.select(F.col("source_file"), *out, valid.alias("_valid"), reason.alias("_reason"), raw_value.alias("_raw_value"))
 
 
 def stage_listings(raw: DataFrame) -> DataFrame:
     """The staging listing table: one typed row per valid line, repeats kept, tagged with its month."""
-    return typed_listing_rows(raw).where(F.col("_reason").isNull()).select(*STAGED_LISTING_COLUMNS)
+    return typed_listing_rows(raw).where(F.col("_valid")).select(*STAGED_LISTING_COLUMNS)
 
 
 def staged_with_source(raw: DataFrame) -> DataFrame:
     """Staged listing rows together with the path of the file each came from."""
-    return typed_listing_rows(raw).where(F.col("_reason").isNull()).select("source_file", *STAGED_LISTING_COLUMNS)
+    return typed_listing_rows(raw).where(F.col("_valid")).select("source_file", *STAGED_LISTING_COLUMNS)
 
 
 def quarantine_listing_rows(raw: DataFrame) -> DataFrame:
     """Every listing line that fails typing, with the first field at fault and its raw text."""
-    rows = typed_listing_rows(raw).where(F.col("_reason").isNotNull())
+    rows = typed_listing_rows(raw).where(~F.col("_valid"))
     return rows.select(
         "source_file",
         "listing_id",
