@@ -100,9 +100,11 @@ def full_refresh(raw: RawSources, warehouse: Warehouse) -> DataFrame:
     spark = w.spark
     listings = _listed_listings(raw)
 
+    written: dict[str, str] = {}
+
     def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-        w.write(layer, name, df, "month_year" if name in PARTITIONED_BY_MONTH else None)
-        return w.read(layer, name)
+        written[name] = w.write(layer, name, df, "month_year" if name in PARTITIONED_BY_MONTH else None)
+        return spark.read.parquet(written[name])
 
     staged = put("staging", "staging_listing", staging.stage_listings(listings).select(*staging.STAGED_LISTING_COLUMNS))
     put("staging", "staging_listing_quarantine", staging.quarantine_listing_rows(listings))
@@ -131,5 +133,5 @@ def full_refresh(raw: RawSources, warehouse: Warehouse) -> DataFrame:
         put("datamart", names[4], marts.assemble_mart(a, b, c, d, keys))
     put("datamart", "dm_host_neighbourhood", marts.host_neighbourhood(listing, hosting, lga))
 
-    counts = [(name, w.read(layer, name).count()) for layer, name in BUILD_ORDER if name != "staging_listing_quarantine"]
+    counts = [(name, spark.read.parquet(written[name]).count()) for _, name in BUILD_ORDER if name != "staging_listing_quarantine"]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

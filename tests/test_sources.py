@@ -15,7 +15,7 @@ def test_landing_root_is_routed_and_typed(spark, scratch):
     data = scratch / "data"
     data.mkdir()
     (data / "05_2020.csv").write_text(
-        "\n".join([HEADER, _line("1", "50.5"), _line("2", "$1,200.00"), _line("3", "\\N", name='"Smith, ""Jo"""')]) + "\n"
+        "\n".join([HEADER, _line("1", "50.5"), _line("2", "\"$1,200.00\""), _line("3", "\\N", name='"Smith, ""Jo"""')]) + "\n"
     )
     (data / "06_2020.csv").write_text("\n".join([HEADER, _line("4", "10", name='"two\nlines"'), _line("", "NUL")]) + "\n")
     (data / "05_2020.csv.tmp").write_text("junk\n")
