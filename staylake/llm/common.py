@@ -27,7 +27,7 @@ def stored(rows: DataFrame) -> DataFrame:
     executor takes nothing with it.
     """
     path = f"{checkpoint_dir(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

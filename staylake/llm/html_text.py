@@ -146,31 +146,34 @@ class PageModel:
     """Which nodes of a page belong to its main text.
 
     A tree-shaped graphical model: each node has a hidden label, tied to its
-    parent's by a potential and to its own features by another. Both are
-    estimated from labelled pages. Sum-product messages, first up the tree and
+    parent's by a potential and to its own features by others. The first are
+    counted in labelled pages; the weights of features are then fitted so that
+    the marginals meet the labels. Sum-product messages, first up the tree and
     then down, give the exact marginal of every node.
     """
 
-    def __init__(self, pages: Sequence[Page]):
+    def __init__(self, pages: Sequence[Page], rounds: int = 8):
         pairs: dict[bool, Counter] = {False: Counter(), True: Counter()}
-        seen, total = defaultdict(lambda: [0, 0]), [0, 0]
         for page in pages:
-            for node, up in enumerate(page.parent):
-                label = bool(page.given[node])
-                total[label] += 1
-                for f in page.features[node]:
-                    seen[f][label] += 1
-                if up >= 0:
-                    pairs[node in page.texts][bool(page.given[up]), label] += 1
-        self.odds = {f: ((b + 0.5) / (total[1] + 1)) / ((a + 0.5) / (total[0] + 1)) for f, (a, b) in seen.items()}
+            for node, up in enumerate(page.parent[1:], 1):
+                pairs[node in page.texts][bool(page.given[up]), bool(page.given[node])] += 1
         share = lambda leaf, up: (pairs[leaf][up, True] + 1) / (pairs[leaf][up, True] + pairs[leaf][up, False] + 2)
         #: Chance that a child belongs to the main text, by kind (element, leaf) and label of its parent.
         self.child = [[share(leaf, up) for up in (False, True)] for leaf in (False, True)]
+        self.weight: dict[str, float] = defaultdict(float)
+        for i in range(rounds):
+            for page in pages:
+                for chance, label, features in zip(self.marginals(page), page.given, page.features):
+                    step = 0.3 / (1 + i) * (bool(label) - chance)
+                    if abs(step) > 1e-4:
+                        for f in features:
+                            self.weight[f] += step
+        self.weight = dict(self.weight)
 
     def marginals(self, page: Page) -> list[float]:
         """Chance of each node to belong to the main text."""
         n = len(page.parent)
-        own = [min(max(math.prod(self.odds.get(f, 1.0) for f in fs), 1e-12), 1e12) for fs in page.features]
+        own = [math.exp(min(max(sum(self.weight.get(f, 0.0) for f in fs), -30.0), 30.0)) for fs in page.features]
         below = own[:]  # odds of a node from its features and all below it
         sent: list[tuple[float, float]] = [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
@@ -201,7 +204,8 @@ def compose_page(paragraphs: Sequence[str], phrases: Sequence[str], draw: Random
     Elements carry ``data-main``, 1 for the main text and 0 for the rest.
     """
     esc = lambda t: t.replace("&", "&amp;").replace("<", "&lt;")
-    some = lambda texts, low, high: [esc(draw.choice(texts)) for _ in range(draw.randint(low, high))]
+    cut = lambda t: " ".join(t.split()[: draw.choice((1, 3, 8, 20, 10**6, 10**6, 10**6))])  # short pieces stand everywhere
+    some = lambda texts, low, high: [esc(cut(draw.choice(texts))) for _ in range(draw.randint(low, high))]
 
     def other(kind: str) -> str:
         name = draw.choice(OTHER_NAMES[kind])
@@ -218,7 +222,7 @@ def compose_page(paragraphs: Sequence[str], phrases: Sequence[str], draw: Random
 
     body = [f"<h1>{esc(' '.join(draw.choice(paragraphs).split()[:8]))}</h1>"] if draw.random() < 0.8 else []
     for t in some(paragraphs, 1, 9):
-        body.append(draw.choices(("<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>"), (12, 1, 1, 1, 1, 1, 1))[0].format(t))
+        body.append(draw.choices(("<p>{}</p>", "<h2>{}</h2>", "<h3>{}</h3>", "<ul><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>"), (12, 1, 1, 1, 1, 1, 1, 1))[0].format(t))
     for kind in draw.sample(("ad", "share", "aside", "notice", "form"), draw.choice((0, 0, 1, 2))):
         body.insert(draw.randint(0, len(body)), other(kind))
     if draw.random() < 0.3:

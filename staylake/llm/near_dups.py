@@ -189,12 +189,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """Class of near duplicates of every document, and the number of documents in it.
 
     Texts are compared by the TF-IDF weights of their five-word shingles.
-    Equal texts are one node. In every bucket of texts that share a band, each
-    text is compared with the bucket's most central one, whose other buckets
-    are largest: in a family of edited copies, that is the original. Texts
-    unlike it are compared among themselves in the same way, until no more
-    links turn up. So buckets of any size need no list of pairs. Linked texts
-    form a class.
+    Equal texts are one node. Texts that share a band are in one bucket, and
+    those that share two neighbouring bands in a narrower one as well. In every
+    bucket each text is compared with the most central one, whose other buckets
+    are largest: in a family of edited copies, that is the original. So buckets
+    of any size need no list of pairs, and a close pair that is unlike the
+    centre of a wide bucket still meets in a narrow one. Linked texts form a
+    class.
 
     Returns the id, ``class_id`` (smallest id in the class) and ``class_size``.
     Texts without words, null ones included, are equal texts. A null id is
@@ -207,24 +208,20 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, text))
     signed = stored(_signatures(keyed, rarity))
     texts = stored(signed.groupBy("_key").agg(F.max("_id").alias("_id"), F.first("bands").alias("bands")))
-    member = texts.select(F.explode("bands").alias("bucket"), "_key")
+    # a bucket per band, and a narrower one per pair of neighbouring bands
+    after = lambda i: F.get("bands", (i + 1) % BANDS)
+    narrow = F.transform("bands", lambda x, i: F.xxhash64(x, after(i)))
+    member = texts.where(F.size("bands") > 0).select("_key", F.explode(F.concat("bands", narrow)).alias("bucket"))
     shared = stored(member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     member = stored(member.join(shared, "bucket"))
-    wanted = stored(member.select("_key").distinct().join(texts.select("_key", "_id"), "_key"))
-    bodies = stored(keyed.join(small_side(wanted), ["_key", "_id"]).select("_key", "_text"))
-    links = None
-    while True:
-        score = stored(member.groupBy("_key").agg(F.sum(F.log2("n")).alias("score")))
-        centers = stored(member.join(score, "_key").groupBy("bucket").agg(F.max(F.struct("score", "_key"))["_key"].alias("center"), F.count("*").alias("left")))
-        member = stored(member.join(centers.where("left > 1").drop("left"), "bucket").where("_key <> center"))
-        pairs = member.select(F.col("_key").alias("a"), F.col("center").alias("b")).distinct()
-        checked = stored(_verified(pairs, bodies, rarity, similarity))
-        near = checked.where("is_near").select("a", "b")
-        links = near if links is None else links.union(near)
-        if near.isEmpty():
-            break
-        far = checked.where("not is_near").select(F.col("a").alias("_key"), F.col("b").alias("center"))
-        member = stored(member.join(far, ["_key", "center"]).select("bucket", "_key", "n"))
+    score = stored(member.groupBy("_key").agg(F.sum(F.log2("n")).alias("score")))
+    centers = stored(member.join(score, "_key").groupBy("bucket").agg(F.max(F.struct("score", "_key"))["_key"].alias("center")))
+    pairs = stored(member.join(centers, "bucket").where("_key <> center").select(F.col("_key").alias("a"), F.col("center").alias("b")).distinct())
+    wanted = pairs.select(F.col("a").alias("_key")).union(pairs.select("b")).distinct()
+    wanted = stored(wanted.join(texts.select("_key", "_id"), "_key"))
+    # always a merge join, so that the cost follows the corpus at any size
+    bodies = stored(keyed.join(wanted.hint("merge"), ["_key", "_id"]).select("_key", "_text"))
+    links = stored(_verified(pairs, bodies, rarity, similarity).where("is_near"))
     labels = stored(component_labels(links, "a", "b").withColumnRenamed("node", "_key"))
     known = signed.select("_id", "_key").join(labels, "_key", "left").select("_id", F.coalesce("component", "_key").alias("component"))
     classes = stored(known.groupBy("component").agg(F.min(F.when(F.col("_id") > low, F.col("_id"))).alias("class_id"), F.count("*").alias("class_size")))

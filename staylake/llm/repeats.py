@@ -200,12 +200,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if found:
                 take = pa.array(np.concatenate(rows))
                 h, place, first, last = (np.concatenate(x) for x in zip(*found))
-                columns = [pa.array(h.view(np.int64)), block.column("_id").take(take), block.column("_text_hash").take(take), *[pa.array(x.astype(np.int32)) for x in (place, first, last)]]
-                yield pa.RecordBatch.from_arrays(columns, names=["hash", "_id", "_text_hash", "place", "first", "last"])
+                spot = place << 24 | (place - last) << 12 | (place - first)  # both distances are below ``length``
+                columns = [pa.array(h.view(np.int64)), block.column("_id").take(take), block.column("_text_hash").take(take), pa.array(spot)]
+                yield pa.RecordBatch.from_arrays(columns, names=["hash", "_id", "_text_hash", "spot"])
 
-    seen = stored(keyed.mapInArrow(find, "hash long, _id long, _text_hash long, place int, first int, last int"))
+    seen = stored(keyed.mapInArrow(find, "hash long, _id long, _text_hash long, spot long"))
     again = stored(seen.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    spots = seen.join(again, "hash").groupBy("_id", "_text_hash").agg(F.collect_list(F.struct("place", "first", "last")).alias("spots"))
+    spots = seen.join(again, "hash").groupBy("_id", "_text_hash").agg(F.collect_list("spot").alias("spots"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = length - STEP + 1
@@ -213,7 +214,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for block in blocks(batches, "_text", _BLOCK):
             out: list[list] = [[] for _ in range(6)]
             for i, (body, spots) in enumerate(zip(block.column("_text").to_pylist(), block.column("spots").to_pylist())):
-                at = {s["place"] - j * STEP for s in spots for j in range((s["place"] - s["last"]) // STEP, (s["place"] - s["first"]) // STEP + 1)}
+                at = {(s >> 24) - j * STEP for s in spots for j in range((s >> 12 & 4095) // STEP, (s & 4095) // STEP + 1)}
                 for a in at:
                     start = max(0, a - STEP + 1)
                     head, tail = body[start:a], body[a + inner : a + inner + STEP - 1]
