@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,9 @@ def dmy_date(col: Column | str) -> Column:
 def is_dmy_date(col: Column | str) -> Column:
     """True for a real calendar date in day/month/4-digit-year form."""
     return dmy_date(col).isNotNull()
+
+
+def utc_moment(text: str) -> Column:
+    """A moment given as text; without an offset of its own it is UTC, whatever the session's time zone."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signed decimal text: optional sign, digits with an optional fraction, or a bare fraction.
-INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with at most 18 integer digits: such text always fits a long after rounding.
-SHORT_INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]{1,18}(\.[0-9]*)?|\.[0-9]+)$"
+SHORT_INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]{1,18}(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _c(col: Column | str) -> Column:

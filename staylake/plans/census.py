@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import safe_ratio
-from staylake.operators.joins import broadcast_if_small
 from staylake.sources.landing import AGE_GROUPS
 
 AGE_BANDS = AGE_GROUPS[1:]
@@ -28,8 +27,8 @@ def _census_key(col: str = "lga_code") -> F.Column:
 def census_lga_profile(codes: DataFrame, g01: DataFrame, g02: DataFrame) -> DataFrame:
     """Each area code with its population and household medians from the raw census rows."""
     areas = _code_names(codes).withColumn("_ckey", _census_key())
-    p = broadcast_if_small(g01.select(F.col("lga_code").alias("_ckey"), "total_pop_p"))
-    m = broadcast_if_small(
+    p = g01.select(F.col("lga_code").alias("_ckey"), "total_pop_p")
+    m = (
         g02.select(
             F.col("lga_code").alias("_ckey"), "median_age", "median_rent_weekly", "median_tot_hhd_inc_weekly", "avg_household_size"
         )
@@ -116,7 +115,7 @@ def census_code_coverage(codes: DataFrame, g01: DataFrame, g02: DataFrame) -> Da
 
 def _area_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows matched to areas by exact lower-cased neighbourhood and area name."""
-    names = broadcast_if_small(codes.select("lga_code", F.lower("lga_name").alias("_name")).distinct())
+    names = codes.select("lga_code", F.lower("lga_name").alias("_name")).distinct()
     r = rows.withColumn("_name", F.lower("listing_neighbourhood"))
     return r.join(names, "_name", "inner")
 
@@ -127,7 +126,7 @@ def listings_per_capita(staged: DataFrame, codes: DataFrame, g01: DataFrame) ->
     out = rows.groupBy("lga_code", "_name", "month_year").agg(
         F.count_distinct(F.when(F.col("has_availability") == "t", F.col("listing_id"))).alias("active_listings")
     )
-    pop = broadcast_if_small(g01.select(F.expr("substring(lga_code, 4)").alias("lga_code"), F.col("total_pop_p").cast("long").alias("population")))
+    pop = g01.select(F.expr("substring(lga_code, 4)").alias("lga_code"), F.col("total_pop_p").cast("long").alias("population"))
     pop = pop.where(F.col("lga_code").isNotNull())
     out = out.join(pop, "lga_code", "left")
     return out.select(
@@ -146,7 +145,7 @@ def revenue_vs_rent(snapshot: DataFrame, codes: DataFrame, g02: DataFrame) -> Da
     rows = snapshot.where((F.col("has_availability") == "t") & F.col("price").isNotNull() & F.col("availability_30").isNotNull())
     rows = _area_rows(rows.withColumn("_rev", rev), codes)
     out = rows.groupBy("lga_code", "month_year").agg(F.count(F.lit(1)).alias("listings"), F.median("_rev").alias("median_revenue"))
-    rent = broadcast_if_small(
+    rent = (
         g02.select(F.col("lga_code").alias("_ckey"), (F.col("median_rent_weekly").cast("double") * 52 / 12).alias("monthly_rent"))
     )
     out = out.withColumn("_ckey", _census_key()).join(rent, "_ckey", "left")

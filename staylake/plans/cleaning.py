@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import clean_name, nfc_strip, round_ratio
-from staylake.operators.joins import broadcast_if_small
 
 
 def neighbourhood_name_variants(staged: DataFrame) -> DataFrame:
@@ -47,11 +46,11 @@ def host_area_resolution(staged: DataFrame, codes: DataFrame, suburbs: DataFrame
     """Each cleaned host neighbourhood resolved to an area code by area name, else by a unique suburb."""
     values = _clean_values(staged, "host_neighbourhood")
     per_clean = values.groupBy("_clean").agg(F.sum("_rows").cast("long").alias("host_rows"))
-    code_names = broadcast_if_small(
+    code_names = (
         codes.where(F.col("lga_name").isNotNull()).select("lga_code", clean_name("lga_name").alias("_area"))
     )
     by_name = code_names.groupBy("_area").agg(F.min("lga_code").alias("_lga_code"))
-    sub = broadcast_if_small(
+    sub = (
         suburbs.where(F.col("suburb_name").isNotNull() & F.col("lga_name").isNotNull()).select(
             clean_name("suburb_name").alias("_suburb"), clean_name("lga_name").alias("_area")
         )

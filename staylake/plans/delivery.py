@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import NULL_TOKENS, month_ordinal
+from staylake.functions.dates import utc_moment
 from staylake.plans.staging import typed_listing_rows
 from staylake.sources.routing import route_files
 from staylake.sources.tables import RAW_LISTING_FIELDS
@@ -13,8 +14,8 @@ from staylake.sources.tables import RAW_LISTING_FIELDS
 
 def new_files_since(manifest: DataFrame, since: str = "2020-11-01 00:00:00", until: str = "2020-12-31 00:00:00") -> DataFrame:
     """Files landed in (since, until], with the raw table each feeds; late files count by landing time."""
-    lo = F.to_timestamp(F.lit(since))
-    hi = F.to_timestamp(F.lit(until))
+    lo = utc_moment(since)
+    hi = utc_moment(until)
     picked = manifest.where((F.col("landed_at") > lo) & (F.col("landed_at") <= hi))
     routed = route_files(picked).select("file_id", "raw_table")
     return picked.select("file_id", "path", "landed_at").join(routed, "file_id", "left")

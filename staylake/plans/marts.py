@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import percent_change_text, round_ratio, safe_ratio
-from staylake.operators.joins import broadcast_if_small
 
 AREA = ("listing_neighbourhood",)
 PROPERTY = ("property_type", "room_type", "accommodates")
@@ -91,8 +90,10 @@ def weighted_listing_rows(fact: DataFrame, listing: DataFrame, hosting: DataFram
 
 
 def _weighted_mean(value: Column, weight: Column, when: Column) -> Column:
-    keep = when & value.isNotNull()
-    return F.sum(F.when(keep, value * weight)) / F.sum(F.when(keep, weight))
+    # weights grow with a host's rows, so their products can outgrow 64 bits
+    keep, exact = when & value.isNotNull(), lambda c: c.cast("decimal(19,0)")
+    total = F.sum(F.when(keep, exact(value) * exact(weight)))
+    return total.cast("double") / F.sum(F.when(keep, exact(weight))).cast("double")
 
 
 def superhost_price(fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -259,7 +260,7 @@ def host_area_weights(hosting: DataFrame, lga: DataFrame) -> DataFrame:
     per_name = hosting.where(F.col("host_id").isNotNull()).groupBy("host_id", "host_neighbourhood").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    area_rows = broadcast_if_small(lga.where(F.col("lga_name").isNotNull()).groupBy("lga_name").agg(F.count(F.lit(1)).alias("_area_rows")))
+    area_rows = lga.where(F.col("lga_name").isNotNull()).groupBy("lga_name").agg(F.count(F.lit(1)).alias("_area_rows"))
     j = per_name.join(area_rows, per_name["host_neighbourhood"] == area_rows["lga_name"], "left")
     return j.groupBy("host_id", "lga_name").agg(F.sum(F.col("_rows") * F.coalesce(F.col("_area_rows"), F.lit(1))).alias("_pairs"))
 

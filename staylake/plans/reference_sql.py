@@ -24,17 +24,12 @@ DEPENDS = {
     "dim_hosting": ("stage_listings",),
     "dim_lga": ("stage_lga_codes", "stage_lga_suburbs"),
     "fact_table": ("stage_listings", "dim_lga"),
-    "dm_superhost_price": ("fact_table", "dim_listing", "dim_hosting"),
-    "dm_superhost_score": ("fact_table", "dim_listing", "dim_hosting"),
     "total_stays": ("dim_listing",),
     "percent_change": ("dim_listing",),
     "est_rev": ("dim_listing",),
     "property_total_stays": ("dim_listing",),
     "property_percent_change": ("dim_listing",),
     "property_est_rev": ("dim_listing",),
-    "dm_listing_neighbourhood": ("dm_superhost_price", "total_stays", "percent_change", "est_rev"),
-    "dm_property_type": ("dm_superhost_score", "property_total_stays", "property_percent_change", "property_est_rev"),
-    "dm_host_neighbourhood": ("dim_listing", "dim_hosting", "dim_lga"),
 }
 
 

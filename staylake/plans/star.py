@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import dmy_date
-from staylake.operators.joins import broadcast_if_small
 
 DIM_LISTING_COLUMNS = (
     "listing_id",
@@ -49,7 +48,7 @@ def dim_hosting(staged: DataFrame) -> DataFrame:
 
 def dim_lga(codes: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Each area code with its suburbs, matched on lower-cased names; an area without suburbs keeps one row."""
-    s = broadcast_if_small(suburbs.select(F.lower("lga_name").alias("_name"), F.lower("suburb_name").alias("suburb_name")))
+    s = suburbs.select(F.lower("lga_name").alias("_name"), F.lower("suburb_name").alias("suburb_name"))
     c = codes.select("lga_code", F.lower("lga_name").alias("lga_name"))
     return c.join(s, c["lga_name"] == s["_name"], "left").select("lga_code", "lga_name", "suburb_name")
 
@@ -78,7 +77,7 @@ def fact_table(staged: DataFrame, lga: DataFrame) -> DataFrame:
     medians are keyed by code and can neither add nor remove a triple, so they
     are not joined.
     """
-    names = broadcast_if_small(lga.select("lga_name", "lga_code").distinct())
+    names = lga.select("lga_name", "lga_code").distinct()
     rows = staged.select("listing_id", "host_id", F.lower("listing_neighbourhood").alias("_name"))
     joined = rows.join(names, rows["_name"] == names["lga_name"], "left")
     return joined.select("listing_id", "host_id", "lga_code").distinct()

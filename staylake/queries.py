@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staylake.plans import census, cleaning, corrected, delivery, graph, history, market, marts, models, refresh, staging, star
+from staylake.functions.dates import utc_moment
 from staylake.session import warehouse_dir
 from staylake.sources.routing import route_files
 from staylake.sources.tables import RawSources, read_raw_tables
@@ -434,7 +435,7 @@ def null_token_profile(spark: SparkSession, folder: str) -> DataFrame:
 def marts_as_of_cutoff(spark: SparkSession, folder: str, cutoff: str = "2020-12-01 00:00:00") -> DataFrame:
     """Mart 1 as a refresh at ``cutoff`` would have built it from the files landed by then."""
     raw = read_raw_tables(spark, folder)
-    landed = raw.manifest.where(F.col("landed_at") <= F.to_timestamp(F.lit(cutoff))).select(F.col("path").alias("source_file"))
+    landed = raw.manifest.where(F.col("landed_at") <= utc_moment(cutoff)).select(F.col("path").alias("source_file"))
     s = Star(raw.with_listings(raw.listings.join(landed.distinct(), "source_file", "left_semi")))
     return marts.build_mart(s.fact, s.listing, s.hosting, marts.AREA)
 

@@ -7,7 +7,9 @@ schema, so nothing is inferred and fields keep their delivered text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +51,17 @@ def _pattern(raw_table: str) -> str:
     return dict(SOURCE_PATTERNS)[raw_table]
 
 
-def _relative_path(root: str) -> F.Column:
-    """Path of the row's file relative to the root; ``_metadata.file_path`` is an absolute URI."""
-    prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
-    return F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "").substr(
-        len(prefix) + 1, 1 << 20
-    )
+def _relative_path(spark: SparkSession, root: str, path: Column, encoded: bool) -> Column:
+    """A file's path relative to the root.
+
+    Spark reports absolute URIs, so the root is resolved by its file system in
+    the same way, whether it was given relative, absolute or with a scheme.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    whole = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop)
+    bare = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*"
+    prefix = re.sub(bare, "", whole.toUri().toString() if encoded else whole.toString()).rstrip("/") + "/"
+    return F.regexp_replace(path, bare, "").substr(len(prefix) + 1, 1 << 20)
 
 
 def csv_scan(spark: SparkSession, root: str, fields: tuple[str, ...], raw_table: str, multiline: bool = True) -> DataFrame:
@@ -72,7 +79,7 @@ def csv_scan(spark: SparkSession, root: str, fields: tuple[str, ...], raw_table:
         .options(header=True, quote='"', escape='"', multiLine=multiline, recursiveFileLookup=True, mode="PERMISSIVE")
         .csv(root)
     )
-    rel = _relative_path(root)
+    rel = _relative_path(spark, root, F.col("_metadata.file_path"), encoded=True)
     return rows.where(full_match(rel, _pattern(raw_table))).select(rel.alias("source_file"), *fields)
 
 
@@ -92,9 +99,8 @@ def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     The file contents are not read; only the listing is.
     """
-    prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "").substr(len(prefix) + 1, 1 << 20)
+    rel = _relative_path(spark, root, F.col("path"), encoded=False)
     return files.select(
         F.xxhash64(rel).alias("file_id"),
         rel.alias("path"),

@@ -64,3 +64,10 @@ def test_stratified_sample_sizes_and_weights(spark):
         assert w > 0
     assert abs(sizes[("area", "05_2020")][1] - 95) < 1e-9 and abs(sizes[(None, "06_2020")][1] - 7) < 1e-9
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
+
+
+def test_components_of_a_long_chain(spark):
+    rows = [(f"h{i:03d}", f"l{j:03d}") for i in range(500) for j in (i, i + 1)] + [("x", "only"), (None, "l001")]
+    got = connected_components(spark.createDataFrame(rows, "host string, listing string"), "host", "listing").collect()
+    assert len(got) == 501
+    assert {r["component_id"] for r in got if r["host"] != "x"} == {"h000"}

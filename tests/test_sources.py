@@ -34,3 +34,17 @@ def test_landing_root_is_routed_and_typed(spark, scratch):
     assert codes == [("10010", "Alpha"), ("10020", None)]
     paths = sorted(r["path"] for r in raw.manifest.collect())
     assert "data/05_2020.csv.tmp" in paths and "data/notes.txt" in paths
+
+
+def test_paths_are_relative_to_any_form_of_root(spark, scratch, monkeypatch):
+    from staylake.sources.landing import landing_manifest, read_listing_csv
+
+    (scratch / "land" / "data").mkdir(parents=True)
+    line = ",".join(str(i) for i in range(22))
+    (scratch / "land" / "data" / "05_2020.csv").write_text(f"{line}\n{line}\n")
+    monkeypatch.chdir(scratch)
+    for root in (f"{scratch}/land", f"file:{scratch}/land", f"file://{scratch}/land/"):
+        assert [r["source_file"] for r in read_listing_csv(spark, root).collect()] == ["data/05_2020.csv"]
+        assert [r["path"] for r in landing_manifest(spark, root).collect()] == ["data/05_2020.csv"]
+    (scratch / "land" / "data" / "06_2020.csv").write_text(f"{line}\n{line}\n")
+    assert {r["source_file"] for r in read_listing_csv(spark, root).collect()} == {"data/05_2020.csv", "data/06_2020.csv"}
