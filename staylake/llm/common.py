@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.session import checkpoint_dir
@@ -31,6 +31,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold: Spark deletes their shuffle files once the driver collects its garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def small_side(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; otherwise leave the join to Spark."""
     size = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0

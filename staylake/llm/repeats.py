@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.common import blocks, row_key, stored
+from staylake.llm.common import blocks, release_shuffles, row_key, stored
 from staylake.llm.hashing import gram_hashes
 
 #: Bytes of a string that may occur only once.
@@ -228,8 +228,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     near = keyed.join(spots, ["_id", "_text_hash"]).select("_id", "_text_hash", "_text", "spots")
     uses = stored(near.mapInArrow(cut, "_id long, _text_hash long, start int, context binary, core binary, head binary, tail binary"))
+    release_shuffles(docs.sparkSession)  # whole texts were shuffled, and will be once more
     contexts = uses.groupBy("context").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("core", "head", "tail")])
     repeated = stored(repeated_contexts(contexts, length))
+    release_shuffles(docs.sparkSession)
     hits = uses.select("_id", "_text_hash", "start", "context").join(repeated, "context")
     return hits.groupBy("_id", "_text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
 
