@@ -210,7 +210,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = length - STEP + 1
-        digest = lambda *parts: hashlib.blake2b(b"".join(parts), digest_size=16).digest()
+        digest = lambda *parts: hashlib.blake2b(b"".join(parts), digest_size=12).digest()
         for block in blocks(batches, "_text", _BLOCK):
             out: list[list] = [[] for _ in range(6)]
             for i, (body, spots) in enumerate(zip(block.column("_text").to_pylist(), block.column("spots").to_pylist())):
