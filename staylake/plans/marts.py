@@ -8,13 +8,17 @@ the host dimension has one row per staged row and so repeats each listing row
 once per row of its host, and the fact repeats it once per fact row of its
 listing. Materialising that join is quadratic in rows per host (one agency
 holds a tenth of all rows). The repeats only act as weights, so they are
-counted instead: each listing row carries ``w = fact rows of its listing x host
+counted instead: each listing row counts ``w = fact rows of its listing x host
 rows of its host``, and means and medians are weighted by ``w``. Minima, maxima
 and distinct counts do not depend on repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +50,8 @@ def _nights() -> Column:
 
 
 def listing_fact_weights(fact: DataFrame) -> DataFrame:
-    """Fact rows per listing id: how often the fact join repeats each row of that listing."""
-    return fact.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(F.count(F.lit(1)).alias("_fact_rows"))
+    """Fact rows per listing id (``_fact_id``): how often the fact join repeats each row of that listing."""
+    return fact.groupBy(F.col("listing_id").alias("_fact_id")).agg(F.count(F.lit(1)).alias("_fact_rows"))
 
 
 def host_row_weights(hosting: DataFrame) -> DataFrame:
@@ -64,60 +68,58 @@ def host_row_weights(hosting: DataFrame) -> DataFrame:
     )
 
 
-def weighted_listing_rows(fact: DataFrame, listing: DataFrame, hosting: DataFrame) -> DataFrame:
-    """Listing rows of the fact -> listing -> host join, each once, with its repeat count ``_w``.
+def weighted_host_prices(fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The fact -> listing -> host join, as distinct host, active price and rating per (keys, month) with a repeat count ``_w``.
 
-    A fact row with a null listing id matches no listing row; it contributes
-    one all-null row, as the left join does.
+    Rows are counted per host, price and rating before they meet the host
+    table. One host may hold a large part of all rows, but it has only so many
+    prices and ratings, so its rows never gather in one task. Fact rows without
+    a listing id match no listing row and fall under null keys, as the left
+    join has it.
     """
-    b = listing_fact_weights(fact)
-    h = host_row_weights(hosting)
-    rows = listing.where(F.col("listing_id").isNotNull()).join(b, "listing_id", "inner").join(h, "host_id", "left")
-    rows = rows.withColumn("_w", F.col("_fact_rows") * F.coalesce(F.col("_host_rows"), F.lit(1)))
-    orphans = (
-        fact.where(F.col("listing_id").isNull())
-        .groupBy()
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(*[F.lit(None).cast(listing.schema[c].dataType).alias(c) for c in listing.columns])
-        .withColumn("_fact_rows", F.lit(1).cast("long"))
-        .withColumn("_host_rows", F.lit(None).cast("long"))
-        .withColumn("_any_super", F.lit(None).cast("boolean"))
-        .withColumn("_any_other", F.lit(None).cast("boolean"))
-        .withColumn("_w", F.lit(1).cast("long"))
-    )
-    return rows.unionByName(orphans)
+    rows = listing_fact_weights(fact).join(listing.where(F.col("listing_id").isNotNull()).withColumnRenamed("listing_id", "_listing"), F.col("_fact_id") == F.col("_listing"), "left")
+    active = _active()
+    counted = rows.groupBy(
+        *keys, "month_year", "host_id", F.when(active, F.col("price")).alias("_price"), F.when(active, F.col("review_scores_rating")).alias("_rating")
+    ).agg(F.sum("_fact_rows").alias("_repeats"))
+    joined = counted.join(host_row_weights(hosting), "host_id", "left")
+    return joined.withColumn("_w", F.col("_repeats") * F.coalesce(F.col("_host_rows"), F.lit(1)))
 
 
-def _weighted_mean(value: Column, weight: Column, when: Column) -> Column:
+def _weighted_mean(value: Column, weight: Column) -> Column:
     # weights grow with a host's rows, so their products can outgrow 64 bits
-    keep, exact = when & value.isNotNull(), lambda c: c.cast("decimal(19,0)")
+    keep, exact = value.isNotNull(), lambda c: c.cast("decimal(19,0)")
     total = F.sum(F.when(keep, exact(value) * exact(weight)))
     return total.cast("double") / F.sum(F.when(keep, exact(weight))).cast("double")
 
 
-def superhost_price(fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def superhost_price(
+    fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...], measures: DataFrame | None = None
+) -> DataFrame:
     """Listings, hosts, superhosts and active-price statistics per (keys, month) over the weighted join.
 
     ``total_superhost_count`` counts distinct superhost ids plus one for the
     value '0' that every non-superhost joined row contributes, so a group with
     any such row counts one more; a superhost whose id is '0' is that value.
     """
-    rows = weighted_listing_rows(fact, listing, hosting)
+    rows = weighted_host_prices(fact, listing, hosting, keys)
     matched = F.col("_host_rows").isNotNull()
-    price, w, active = F.col("price"), F.col("_w"), _active()
+    price, w = F.col("_price"), F.col("_w")
     out = rows.groupBy(*keys, "month_year").agg(
-        F.count_distinct("listing_id").alias("total_listings"),
         F.count_distinct(F.when(matched, F.col("host_id"))).alias("total_distinct_hosts"),
         F.count_distinct(F.when(F.col("_any_super"), F.col("host_id"))).alias("_supers"),
         F.bool_or(~matched | F.col("_any_other")).alias("_has_other"),
         F.bool_or(F.coalesce(F.col("_any_super"), F.lit(False)) & (F.col("host_id") == SENTINEL)).alias("_super_is_zero"),
-        F.min(F.when(active, price)).alias(PRICE_COLUMNS[0]),
-        F.max(F.when(active, price)).alias(PRICE_COLUMNS[1]),
-        _weighted_mean(price, w, active).alias(PRICE_COLUMNS[2]),
-        F.percentile(F.when(active, price), F.lit(0.5), w).alias(PRICE_COLUMNS[3]),
-        _weighted_mean(F.col("review_scores_rating"), w, active).alias("true_avg_review_score_rating"),
+        F.min(price).alias(PRICE_COLUMNS[0]),
+        F.max(price).alias(PRICE_COLUMNS[1]),
+        _weighted_mean(price, w).alias(PRICE_COLUMNS[2]),
+        F.percentile(price, F.lit(0.5), w).alias(PRICE_COLUMNS[3]),
+        _weighted_mean(F.col("_rating"), w).alias("true_avg_review_score_rating"),
     )
+    m = measures if measures is not None else listing_measures(listing, keys)
+    listings = m.select(*[F.col(k).alias(f"_m_{k}") for k in (*keys, "month_year")], "_listings")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in (*keys, "month_year")])
+    out = out.join(listings, same, "left").withColumn("total_listings", F.coalesce("_listings", F.lit(0).cast("long")))
     supers = F.col("_supers") + F.when(F.col("_has_other") & ~F.col("_super_is_zero"), 1).otherwise(0)
     out = out.withColumn("total_superhost_count", supers.cast("long"))
     rate = round_ratio(F.col("total_superhost_count") * 100, F.col("total_distinct_hosts"), 2)
@@ -157,6 +159,16 @@ def total_stays(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame |
     return m.select(*keys, "month_year", F.col("_rows").alias("total_listings"), "total_number_of_stays")
 
 
+def with_changes(measures: DataFrame, keys: tuple[str, ...], order: Column) -> DataFrame:
+    """Measures with the active and inactive rows of the previous month in ``order``, and the percent changes."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    kinds = ("active", "inactive")
+    out = measures.select("*", *[F.lag(f"total_{k}_listings").over(w).alias(f"previous_total_{k}_listings") for k in kinds])
+    return out.withColumns(
+        {f"percentage_change_{k}": percent_change_text(F.col(f"total_{k}_listings"), F.col(f"previous_total_{k}_listings")) for k in kinds}
+    )
+
+
 def percent_change(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
     """Active and inactive rows per (keys, month), with the previous month's counts and percent changes.
 
@@ -164,22 +176,15 @@ def percent_change(listing: DataFrame, keys: tuple[str, ...], measures: DataFram
     same keys (nulls equal), so missing months are skipped.
     """
     m = measures if measures is not None else listing_measures(listing, keys)
-    w = Window.partitionBy(*keys).orderBy("month_year")
-    out = m.select(
+    return with_changes(m, keys, F.col("month_year")).select(
         *keys,
         "month_year",
         "total_active_listings",
         "total_inactive_listings",
-        F.lag("total_active_listings").over(w).alias("previous_total_active_listings"),
-        F.lag("total_inactive_listings").over(w).alias("previous_total_inactive_listings"),
-    )
-    return out.withColumns(
-        {
-            "percentage_change_active": percent_change_text(F.col("total_active_listings"), F.col("previous_total_active_listings")),
-            "percentage_change_inactive": percent_change_text(
-                F.col("total_inactive_listings"), F.col("previous_total_inactive_listings")
-            ),
-        }
+        "previous_total_active_listings",
+        "previous_total_inactive_listings",
+        "percentage_change_active",
+        "percentage_change_inactive",
     )
 
 
@@ -195,29 +200,22 @@ def est_rev(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame | Non
     )
 
 
-def assemble_mart(
-    host_price: DataFrame, stays: DataFrame, change: DataFrame, revenue: DataFrame, keys: tuple[str, ...]
-) -> DataFrame:
+MART_FIGURES = ("total_number_of_stays", "total_active_listings", "percentage_change_active", "percentage_change_inactive", "avg_rev")
+
+
+def assemble_mart(host_price: DataFrame, figures: Sequence[DataFrame], keys: tuple[str, ...]) -> DataFrame:
     """A mart row per host/price row, with stays, changes and revenue joined on (keys, month).
 
-    Null keys never match, so such a row keeps only its host/price values.
-    ``active_listings_rate`` is active rows x 100 over distinct listings and can
-    pass 100 when rows repeat.
+    ``figures`` hold the columns ``MART_FIGURES`` between them, in one table or
+    several. Null keys never match, so such a row keeps only its host/price
+    values. ``active_listings_rate`` is active rows x 100 over distinct listings
+    and can pass 100 when rows repeat.
     """
-    on = list(keys) + ["month_year"]
-    a = host_price.alias("a")
-    b = stays.select(*[F.col(k).alias(f"_b_{k}") for k in on], "total_number_of_stays")
-    c = change.select(*[F.col(k).alias(f"_c_{k}") for k in on], "total_active_listings", "percentage_change_active", "percentage_change_inactive")
-    d = revenue.select(*[F.col(k).alias(f"_d_{k}") for k in on], "avg_rev")
-
-    def cond(prefix: str) -> Column:
-        out = None
-        for k in on:
-            term = F.col(f"a.{k}") == F.col(f"{prefix}{k}")
-            out = term if out is None else out & term
-        return out
-
-    j = a.join(b, cond("_b_"), "left").join(c, cond("_c_"), "left").join(d, cond("_d_"), "left")
+    on = (*keys, "month_year")
+    j = host_price.alias("a")
+    for i, table in enumerate(figures):
+        side = table.select(*[F.col(k).alias(f"_{i}_{k}") for k in on], *[c for c in table.columns if c in MART_FIGURES and c not in j.columns])
+        j = j.join(side, reduce(and_, [F.col(f"a.{k}") == F.col(f"_{i}_{k}") for k in on]), "left")
     rate = safe_ratio(F.col("total_active_listings") * 100, F.col("a.total_listings"))
     head = ("listing_neighbourhood", "month_year", "total_listings") if keys == AREA else ("month_year", "total_listings") + tuple(keys)
     return j.select(
@@ -234,16 +232,15 @@ def assemble_mart(
     )
 
 
-def build_mart(fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Mart 1 (``AREA``) or mart 2 (``PROPERTY``) from the star schema, in one plan."""
+def build_mart(fact: DataFrame, listing: DataFrame, hosting: DataFrame, keys: tuple[str, ...], order: Column | None = None) -> DataFrame:
+    """Mart 1 (``AREA``) or mart 2 (``PROPERTY``) from the star schema, in one plan.
+
+    ``order`` says which month is the previous one; by default the label's text order does.
+    """
     m = listing_measures(listing, keys)
-    return assemble_mart(
-        superhost_price(fact, listing, hosting, keys),
-        total_stays(listing, keys, m),
-        percent_change(listing, keys, m),
-        est_rev(listing, keys, m),
-        keys,
-    )
+    figures = with_changes(m, keys, F.col("month_year") if order is None else order)
+    figures = figures.withColumn("avg_rev", safe_ratio(F.col("rev"), F.col("_listings")))
+    return assemble_mart(superhost_price(fact, listing, hosting, keys, m), [figures], keys)
 
 
 # ---------------------------------------------------------------------------

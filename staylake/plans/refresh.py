@@ -125,12 +125,12 @@ def full_refresh(raw: RawSources, warehouse: Warehouse) -> DataFrame:
         (marts.PROPERTY, ("dm_superhost_score", "property_total_stays", "property_percent_change", "property_est_rev", "dm_property_type")),
     ):
         measures = marts.listing_measures(listing, keys).cache()
-        a = put("datamart", names[0], marts.superhost_price(fact, listing, hosting, keys))
+        a = put("datamart", names[0], marts.superhost_price(fact, listing, hosting, keys, measures))
         b = put("datamart", names[1], marts.total_stays(listing, keys, measures))
         c = put("datamart", names[2], marts.percent_change(listing, keys, measures))
         d = put("datamart", names[3], marts.est_rev(listing, keys, measures))
         measures.unpersist()
-        put("datamart", names[4], marts.assemble_mart(a, b, c, d, keys))
+        put("datamart", names[4], marts.assemble_mart(a, [b, c, d], keys))
     put("datamart", "dm_host_neighbourhood", marts.host_neighbourhood(listing, hosting, lga))
 
     counts = [(name, spark.read.parquet(written[name]).count()) for _, name in BUILD_ORDER if name != "staging_listing_quarantine"]
