@@ -165,6 +165,43 @@ def host_scd2_history(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def merge_host_month(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Merge one month of listing rows into a host history, closing the versions that changed.
+
+    ``history`` has the columns of :func:`host_scd2_history`; ``snapshot`` holds
+    a single month, not earlier than any in the history. ``change`` tells what
+    became of each version: 'extended' to the new month, 'closed', 'opened' or
+    'kept'. Merging the same month again leaves the history as it is.
+    """
+    attrs = list(HOST_ATTRIBUTES)
+    month = host_month_attributes(snapshot).withColumn("host_neighbourhood", F.lower("host_neighbourhood"))
+    month = month.select("host_id", F.col("month_year").alias("_month"), F.struct(*attrs).alias("_new"))
+    current = history.where("is_current").select("host_id", "version", "is_current", F.struct(*attrs).alias("_old"))
+    met = month.join(current, "host_id", "left").withColumn("_same", F.col("_old").eqNullSafe(F.col("_new")) & F.col("version").isNotNull())
+    kept = history.select("host_id", "version", "valid_from", "valid_to", "is_current", *attrs).join(
+        met.where("version is not null").select("host_id", F.lit(True).alias("is_current"), "_month", "_same"), ["host_id", "is_current"], "left"
+    )
+    old = kept.select(
+        "host_id",
+        "version",
+        "valid_from",
+        F.when(F.col("_same"), F.col("_month")).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & F.coalesce("_same", F.lit(True))).alias("is_current"),
+        *attrs,
+        F.when(F.col("_same"), "extended").when(~F.col("_same"), "closed").otherwise("kept").alias("change"),
+    )
+    opened = met.where("not _same").select(
+        "host_id",
+        (F.coalesce("version", F.lit(0)) + 1).alias("version"),
+        F.col("_month").alias("valid_from"),
+        F.col("_month").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        "_new.*",
+        F.lit("opened").alias("change"),
+    )
+    return old.unionByName(opened)
+
+
 def listing_price_history(snapshot: DataFrame) -> DataFrame:
     """Runs of present months (gaps ignored) with an unchanged price per listing; null equals null."""
     rows = snapshot.select("listing_id", "month_year", "price").withColumn("_o", _ord())

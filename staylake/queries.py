@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from staylake.plans import census, cleaning, corrected, delivery, graph, history, market, marts, models, refresh, staging, star
+from staylake.plans import (
+    census, cleaning, comparisons, corrected, delivery, graph, history, market, marts, models, refresh, staging, star, vintages,
+)
+from staylake.functions import month_ordinal
 from staylake.functions.dates import utc_moment
 from staylake.session import warehouse_dir
 from staylake.sources.routing import route_files
@@ -477,6 +480,37 @@ def dm_listing_neighbourhood_dedup(spark: SparkSession, folder: str) -> DataFram
     return corrected.dm_listing_neighbourhood_dedup(_star(spark, folder).snapshot)
 
 
+# Areas over time ----------------------------------------------------------
+
+
+def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index per area over listings priced in two successive months."""
+    return comparisons.matched_price_index(_star(spark, folder).snapshot)
+
+
+def review_backed_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of listings that gained reviews, against the rest."""
+    return comparisons.review_backed_revenue(_star(spark, folder).snapshot)
+
+
+def local_host_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Active listings by whether their host lives in the area."""
+    s = _star(spark, folder)
+    return comparisons.local_host_share(s.snapshot, s.codes, s.suburbs)
+
+
+def revenue_census_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Census measures against revenue per listing, over areas."""
+    s = _star(spark, folder)
+    return comparisons.revenue_census_correlation(s.snapshot, s.codes, s.raw.census_g01, s.raw.census_g02)
+
+
+def monthly_figures_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each neighbourhood's monthly figures as files landed."""
+    s = _star(spark, folder)
+    return vintages.monthly_figures_vintages(s.staged_rows, s.raw.manifest)
+
+
 # Graph and models ---------------------------------------------------------
 
 
@@ -524,6 +558,26 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(read_raw_tables(spark, folder), wh)
 
 
+def host_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the newest month into the stored host history, and check it against a full rebuild.
+
+    The history of all earlier months is stored first. The merged table becomes
+    current in the warehouse; a difference from the rebuild is an error.
+    """
+    wh, snapshot = _warehouse(spark, folder), _star(spark, folder).snapshot
+    wh.write("history", "listing_snapshot", snapshot.withColumn("_month", month_ordinal("month_year")))
+    snapshot = wh.read("history", "listing_snapshot")
+    newest = snapshot.agg(F.max("_month")).first()[0]
+    wh.write("history", "host_history", history.host_scd2_history(snapshot.where(F.col("_month") < F.lit(newest))))
+    merged = history.merge_host_month(wh.read("history", "host_history"), snapshot.where(F.col("_month") == F.lit(newest)))
+    wh.write("history", "host_history", merged)
+    merged, rebuilt = wh.read("history", "host_history"), history.host_scd2_history(snapshot)
+    plain = merged.select(*rebuilt.columns)
+    if not plain.exceptAll(rebuilt).isEmpty() or not rebuilt.exceptAll(plain).isEmpty():
+        raise RuntimeError("the merged host history differs from a full rebuild")
+    return merged
+
+
 def property_mart_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 2 read back from the warehouse, sorted by its keys (nulls last).
 
