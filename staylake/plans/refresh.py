@@ -14,6 +14,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,14 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of {layer}.{name}")
         return row["path"]
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the table has a committed version."""
+        try:
+            self.current_path(layer, name)
+        except (FileNotFoundError, AnalysisException):
+            return False
+        return True
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The current version of a table."""
         return self.spark.read.parquet(self.current_path(layer, name))

@@ -13,7 +13,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staylake.plans import (
@@ -585,11 +584,9 @@ def property_mart_sorted(spark: SparkSession, folder: str) -> DataFrame:
     warehouse has none yet.
     """
     wh = _warehouse(spark, folder)
-    try:
-        mart = wh.read("datamart", "dm_property_type")
-    except (FileNotFoundError, AnalysisException):
+    if not wh.has("datamart", "dm_property_type"):
         refresh.full_refresh(read_raw_tables(spark, folder), wh).collect()
-        mart = wh.read("datamart", "dm_property_type")
+    mart = wh.read("datamart", "dm_property_type")
     cols = dm_property_type_columns()
     return mart.select(*cols).orderBy(*[F.asc_nulls_last(c) for c in ("property_type", "room_type", "accommodates", "month_year")])
 
