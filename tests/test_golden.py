@@ -119,3 +119,12 @@ def test_mart_three(star_tables):
         ("12_2020", None, 1, None, None),
     ]
     assert got == sorted(expected, key=repr)
+
+
+def test_stored_tables_assemble_the_same_mart(star_tables):
+    _, listing, hosting, _, fact = star_tables
+    keys = marts.AREA
+    figures = [marts.total_stays(listing, keys), marts.percent_change(listing, keys), marts.est_rev(listing, keys)]
+    mart = marts.assemble_mart(marts.superhost_price(fact, listing, hosting, keys), figures, keys)
+    want = marts.build_mart(fact, listing, hosting, keys)
+    assert mart.columns == want.columns and _rows(mart, want.columns) == _rows(want, want.columns)
