@@ -73,8 +73,12 @@ def listing_month_duplicates(staged_rows: DataFrame) -> DataFrame:
     return out.where(F.col("row_count") > 1)
 
 
-def listing_current_state(snapshot: DataFrame) -> DataFrame:
-    """The latest known attributes of every listing, with first and last month seen."""
+def listing_current_state(snapshot: DataFrame, landing: bool = False) -> DataFrame:
+    """The latest known attributes of every listing, with first and last month seen.
+
+    With ``landing``, also when the newest file with the listing landed (``landed_at``).
+    """
+    marks = ["landed_at"] if landing else []
     attrs = [
         "host_id",
         "listing_neighbourhood",
@@ -93,6 +97,7 @@ def listing_current_state(snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("months_present"),
         F.count_if(F.col("has_availability") == "t").alias("active_months"),
         F.max_by(F.struct(*attrs), "_o").alias("_last"),
+        *[F.max(c).alias(c) for c in marks],
     )
     return out.select(
         "listing_id",
@@ -101,6 +106,7 @@ def listing_current_state(snapshot: DataFrame) -> DataFrame:
         "months_present",
         "active_months",
         *[F.lower(F.col(f"_last.{a}")).alias(a) if a == "listing_neighbourhood" else F.col(f"_last.{a}").alias(a) for a in attrs],
+        *marks,
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.plans import (
-    census, cleaning, comparisons, corrected, delivery, graph, history, market, marts, models, refresh, staging, star, vintages,
+    census, cleaning, comparisons, corrected, delivery, graph, history, keyed_tables, market, marts, models, refresh, staging, star, vintages,
 )
 from staylake.functions import month_ordinal
 from staylake.functions.dates import utc_moment
@@ -209,9 +209,13 @@ def dm_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
 # Snapshots and history ----------------------------------------------------
 
 
-def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per listing and month; the file landed last wins."""
-    return _star(spark, folder).snapshot
+def latest_listing_snapshot(spark: SparkSession, folder: str, resume: bool = False) -> DataFrame:
+    """One current row per listing and month, stored in the warehouse; the file landed last wins.
+
+    With ``resume``, files that landed since the last load are merged into the stored table.
+    """
+    s = _star(spark, folder)
+    return keyed_tables.merge_snapshot(_warehouse(spark, folder), s.staged_rows, s.raw.manifest, resume)
 
 
 def listing_month_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,14 +223,18 @@ def listing_month_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return history.listing_month_duplicates(_star(spark, folder).staged_rows)
 
 
-def listing_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest attributes of every listing with first and last month seen."""
-    return history.listing_current_state(_star(spark, folder).snapshot)
+def listing_current_state(spark: SparkSession, folder: str, resume: bool = False) -> DataFrame:
+    """Latest attributes of every listing with first and last month seen, stored in the warehouse.
+
+    With ``resume``, new files are merged into the stored snapshot, and only their listings are replaced.
+    """
+    snapshot = latest_listing_snapshot(spark, folder, resume) if resume else _star(spark, folder).snapshot
+    return keyed_tables.merge_listing_state(_warehouse(spark, folder), snapshot, resume).drop("landed_at")
 
 
 def host_current_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """De-duplicated host dimension."""
-    return history.host_current_dim(_star(spark, folder).snapshot)
+    """De-duplicated host dimension, stored in the warehouse."""
+    return keyed_tables.write_host_dim(_warehouse(spark, folder), _star(spark, folder).snapshot)
 
 
 def host_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
