@@ -1,7 +1,7 @@
 """Census profiles and checks, and listings related to resident population.
 
-The census tables are small and fixed per census; they are broadcast only
-after their size is checked.
+The census tables are small and fixed per census; adaptive execution broadcasts
+them by their measured size.
 """
 
 from __future__ import annotations

@@ -29,10 +29,10 @@ def unmatched_neighbourhoods(listing: DataFrame, lga: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("listing_id").alias("listings")
     )
     names = lga.where(F.col("lga_name").isNotNull()).select("lga_name").distinct()
-    unmatched = values.join(F.broadcast(names), values["listing_neighbourhood"] == names["lga_name"], "left_anti")
+    unmatched = values.join(names, values["listing_neighbourhood"] == names["lga_name"], "left_anti")
     cleaned_names = names.select(nfc_strip("lga_name").alias("_clean")).distinct()
     u = unmatched.withColumn("_clean", nfc_strip("listing_neighbourhood"))
-    flagged = u.join(F.broadcast(cleaned_names.withColumn("_hit", F.lit(True))), "_clean", "left")
+    flagged = u.join(cleaned_names.withColumn("_hit", F.lit(True)), "_clean", "left")
     return flagged.select("listing_neighbourhood", "rows", "listings", F.coalesce(F.col("_hit"), F.lit(False)).alias("matches_after_cleaning"))
 
 
@@ -58,11 +58,8 @@ def host_area_resolution(staged: DataFrame, codes: DataFrame, suburbs: DataFrame
     sub_codes = sub.join(code_names, "_area").groupBy("_suburb").agg(
         F.count_distinct("lga_code").alias("_n_codes"), F.min("lga_code").alias("_sub_code")
     )
-    has_suburb = sub.select("_suburb").distinct().withColumn("_listed", F.lit(True))
-    out = (
-        per_clean.join(by_name, per_clean["_clean"] == by_name["_area"], "left")
-        .join(sub_codes, per_clean["_clean"] == sub_codes["_suburb"], "left")
-        .join(has_suburb.withColumnRenamed("_suburb", "_s2"), per_clean["_clean"] == F.col("_s2"), "left")
+    out = per_clean.join(by_name, per_clean["_clean"] == by_name["_area"], "left").join(
+        sub_codes, per_clean["_clean"] == sub_codes["_suburb"], "left"
     )
     kind = (
         F.when(F.col("_lga_code").isNotNull(), "lga")

@@ -20,7 +20,7 @@ LISTINGS_PATTERN = SOURCE_PATTERNS[0][1]
 
 def full_match(col: Column, pattern: str) -> Column:
     """True when the regex matches the whole text."""
-    return col.rlike(f"^(?:{pattern})$")
+    return col.rlike(rf"^(?:{pattern})\z")
 
 
 def raw_table_of(path: Column) -> Column:
