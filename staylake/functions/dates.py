@@ -17,11 +17,6 @@ def dmy_date(col: Column | str) -> Column:
     return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
 
-def is_dmy_date(col: Column | str) -> Column:
-    """True for a real calendar date in day/month/4-digit-year form."""
-    return dmy_date(col).isNotNull()
-
-
 def utc_moment(text: str) -> Column:
     """A moment given as text; without an offset of its own it is UTC, whatever the session's time zone."""
     moment = datetime.fromisoformat(text)

@@ -17,9 +17,3 @@ def month_ordinal(col: Column | str) -> Column:
     month = F.substring(c, 1, 2).try_cast("int")
     year = F.substring(c, 4, 4).try_cast("int")
     return F.when(c.rlike(r"^[0-9]{2}_[0-9]{4}$"), year * 12 + month - 1)
-
-
-def ordinal_label(col: Column | str) -> Column:
-    """Inverse of :func:`month_ordinal`: the 'MM_YYYY' label of an ordinal."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.concat(F.lpad((c % 12 + 1).cast("string"), 2, "0"), F.lit("_"), F.floor(c / 12).cast("string"))

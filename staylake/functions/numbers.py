@@ -73,3 +73,14 @@ def percent_change_text(current: Column, previous: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double; null when den is null or 0 instead of failing."""
     return F.when(den.isNotNull() & (den != 0), num.cast("double") / den.cast("double"))
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson correlation over rows with both values; null where either is constant.
+
+    Spark's own ``corr`` divides by zero there, which is an error in ANSI mode.
+    """
+    both = x.isNotNull() & y.isNotNull()
+    a, b = F.when(both, x), F.when(both, y)
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))

@@ -28,28 +28,17 @@ def _nfc_clean(s: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v), na_action="ignore")
-
-
 @F.pandas_udf(T.StringType())
 def _nfc_strip(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip(), na_action="ignore")
 
 
 def nfc_strip(col: Column | str) -> Column:
-    """NFC form with outer white space removed, case kept. Apply to distinct values."""
-    return _nfc_strip(F.col(col) if isinstance(col, str) else col)
+    """NFC form (composed accents) with outer white space removed, case kept.
 
-
-def nfc(col: Column | str) -> Column:
-    """Unicode NFC form (composed accents). Spark has no built-in for this.
-
-    It runs as an Arrow-batched pandas UDF, so callers apply it to distinct
-    values (after an aggregate), never on the raw row stream.
+    Spark has no built-in for NFC, so it runs as a pandas UDF: apply to distinct values.
     """
-    return _nfc(F.col(col) if isinstance(col, str) else col)
+    return _nfc_strip(F.col(col) if isinstance(col, str) else col)
 
 
 def clean_name(col: Column | str) -> Column:

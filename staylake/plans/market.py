@@ -9,12 +9,10 @@ sorting raw rows of a whole group in one task.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.functions import dmy_date, month_ordinal, safe_ratio
+from staylake.functions import correlation, dmy_date, month_ordinal, safe_ratio
 from staylake.operators.ranking import join_on_groups, rank_desc_by_value
 
 AREA_MONTH = ("listing_neighbourhood", "month_year")
@@ -107,24 +105,9 @@ SUBSCORES = ("accuracy", "cleanliness", "checkin", "communication", "value")
 
 def review_subscore_correlation(snapshot: DataFrame) -> DataFrame:
     """Pearson correlation of each review sub-score with the overall rating, per month."""
-    r = F.col("review_scores_rating").cast("double")
-    aggs = [F.count("review_scores_rating").alias("rated")]
-    for s in SUBSCORES:
-        x = F.col(f"review_scores_{s}").cast("double")
-        both = r.isNotNull() & x.isNotNull()
-        rr, xx = F.when(both, r), F.when(both, x)
-        aggs += [
-            F.count(rr).alias(f"_n_{s}"),
-            F.var_pop(rr).alias(f"_vr_{s}"),
-            F.var_pop(xx).alias(f"_vx_{s}"),
-            F.corr(rr, xx).alias(f"_c_{s}"),
-        ]
-    out = snapshot.groupBy("month_year").agg(*aggs)
-    cols = []
-    for s in SUBSCORES:
-        ok = (F.col(f"_n_{s}") >= 2) & (F.col(f"_vr_{s}") > 0) & (F.col(f"_vx_{s}") > 0)
-        cols.append(F.when(ok, F.col(f"_c_{s}")).alias(f"corr_{s}"))
-    return out.select("month_year", "rated", *cols)
+    rating = F.col("review_scores_rating").cast("double")
+    scores = [correlation(rating, F.col(f"review_scores_{s}").cast("double")).alias(f"corr_{s}") for s in SUBSCORES]
+    return snapshot.groupBy("month_year").agg(F.count("review_scores_rating").alias("rated"), *scores)
 
 
 def room_type_mix_by_area(snapshot: DataFrame) -> DataFrame:
@@ -300,5 +283,3 @@ def stratified_listing_sample(snapshot: DataFrame, fraction: float = 0.1, seed:
     return j.select(
         "listing_id", "month_year", "listing_neighbourhood", "price", "has_availability", (F.col("_n") / F.col("_k")).alias("weight")
     )
-
-
