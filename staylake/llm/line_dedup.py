@@ -53,7 +53,8 @@ def _judge_runs(min_docs: int):
     """
 
     def decided(run: pd.DataFrame) -> pd.DataFrame:
-        docs = (run["_id"].diff().ne(0) | run["_text_hash"].diff().ne(0)).groupby([run["h1"], run["h2"]], sort=False).transform("sum")
+        keys = run[["h1", "h2", "_id", "_text_hash"]]
+        docs = (keys != keys.shift()).any(axis=1).groupby([run["h1"], run["h2"]], sort=False).transform("sum")
         newest = run.groupby(["h1", "h2"], sort=False)["_id"].transform("first")
         return run[(docs >= min_docs) & (run["_id"] != newest)].assign(is_open=False)
 
