@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.common import blocks, release_shuffles, row_key, stored
+from staylake.llm.common import blocks, release_shuffles, row_key, small_side, stored
 from staylake.llm.hashing import gram_hashes
 
 #: Bytes of a string that may occur only once.
@@ -21,7 +21,7 @@ GRAM = 32
 #: Strings with one candidate in common are compared in groups of this many neighbouring starts.
 STEP = 64
 _BLOCK = 1 << 20
-#: Symbols that one index holds, unless the contexts of one core alone have more.
+#: Symbols that one index holds, give or take one core; the strings of cores with more are counted by hash.
 _INDEX_SYMBOLS = 1 << 20
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -177,6 +177,31 @@ def repeated_contexts(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
     return contexts.repartition("core").sortWithinPartitions("core").mapInPandas(index, "context binary, bits long")
 
 
+def counted_contexts(contexts: DataFrame) -> DataFrame:
+    """The same bits as :func:`repeated_contexts`, from a count of every string's digest.
+
+    This makes up to ``STEP`` rows per context, but no task has to hold the
+    contexts of a core together, however many there are.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                out: list[list] = [[] for _ in range(4)]
+                for context, core, head, tail, n in zip(*[c.to_pylist() for c in batch.slice(at, 4096).columns]):
+                    for k in range(min(len(head), len(head) + len(tail) - STEP + 1) + 1):
+                        left = len(head) - k
+                        string = hashlib.blake2b(b"".join([core, bytes([left]), head[k:], tail[: STEP - 1 - left]]), digest_size=12).digest()
+                        for column, value in zip(out, (context, string, k, n)):
+                            column.append(value)
+                types = (pa.binary(), pa.binary(), pa.int32(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=["context", "string", "k", "n"])
+
+    rows = stored(contexts.select("context", "core", "head", "tail", "n").mapInArrow(strings, "context binary, string binary, k int, n long"))
+    again = stored(rows.groupBy("string").agg(F.sum("n").alias("uses")).where("uses > 1").select("string"))
+    return rows.join(again, "string").groupBy("context").agg(F.expr("bit_or(shiftleft(1L, k))").alias("bits"))
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Starts of repeated strings per document: lists of a first place and 64 bits for it and the places after it.
 
@@ -184,7 +209,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
        corpus are left out, as no string around them can be repeated.
     2. Around the others, strings are cut into a core and its two sides, and
        equal contexts are counted, so that copies are indexed once.
-    3. A run-length index over the contexts of each core finds the repeats.
+    3. A run-length index over the contexts of each core finds the repeats. For
+       cores with more uses than one index may hold, strings are counted by hash.
 
     Returns ``_id`` and ``_text_hash`` (see :func:`row_key`), ``starts`` and ``bits``.
     """
@@ -229,8 +255,14 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     near = keyed.join(spots, ["_id", "_text_hash"]).select("_id", "_text_hash", "_text", "spots")
     uses = stored(near.mapInArrow(cut, "_id long, _text_hash long, start int, context binary, core binary, head binary, tail binary"))
     release_shuffles(docs.sparkSession)  # whole texts were shuffled, and will be once more
-    contexts = uses.groupBy("context").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("core", "head", "tail")])
-    repeated = stored(repeated_contexts(contexts, length))
+    common = stored(uses.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > _INDEX_SYMBOLS // (2 * STEP)).select("core"))
+    release_shuffles(docs.sparkSession)
+    contexts = lambda rows: rows.groupBy("context").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("core", "head", "tail")])
+    if common.isEmpty():
+        repeated = stored(repeated_contexts(contexts(uses), length))
+    else:
+        split = lambda how: contexts(uses.join(small_side(common), "core", how))
+        repeated = stored(repeated_contexts(split("left_anti"), length).union(counted_contexts(split("left_semi"))))
     release_shuffles(docs.sparkSession)
     hits = uses.select("_id", "_text_hash", "start", "context").join(repeated, "context")
     return hits.groupBy("_id", "_text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
