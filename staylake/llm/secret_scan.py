@@ -26,6 +26,8 @@ _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 #: First bytes of an OpenSSH private key, and the key type names that open a length-prefixed public key.
 _SSH_PRIVATE = b"openssh-key-v1\0"
 _SSH_TYPES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-")
+#: Length-prefixed fields of a public key of each type, its name included.
+_SSH_FIELDS = (3, 5, 2, 3)
 
 
 def _unpad64(text: str) -> bytes:
@@ -78,6 +80,48 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data)
 
 
+def _stated_size(data: bytes, rest: int) -> int:
+    """Bytes of the key that ``data`` begins with, by its own lengths, or as many as it takes to read on; 0 for no key.
+
+    A private OpenSSH key takes the ``rest`` of the candidate.
+    """
+    if data.startswith(_SSH_PRIVATE):
+        return rest
+    if data[:1] == b"\x30":
+        return sum(_length(data, 1) or (0,))
+    at = 0
+    for _ in range(next((n for name, n in zip(_SSH_TYPES, _SSH_FIELDS) if data[4:].startswith(name)), 0)):
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _keys_in_lines(text: str) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of keys that take only some lines of a base64 candidate, between lines of other text."""
+    lines = [m.span() for m in re.finditer(r"[^\r\n=]+", text)]
+    rest = sum(b - a for a, b in lines)
+    first = 0
+    while first < len(lines):
+        end, chars, size, parts = first, 0, 24, []
+        kind = ""
+        while 0 < size <= rest * 3 // 4:
+            while chars * 3 // 4 < size:
+                parts.append(text[slice(*lines[end])])
+                chars += len(parts[-1])
+                end += 1
+            data = _unpad64("".join(parts))
+            if (stated := _stated_size(data, rest * 3 // 4)) <= size or stated == len(data):
+                kind = "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else ""
+                break
+            size = stated
+        if kind:
+            yield kind, lines[first][0], re.compile("=*").match(text, lines[end - 1][1]).end()
+        after = end if kind else first + 1
+        rest -= sum(b - a for a, b in lines[first:after])
+        first = after
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether two parts of a dotted token decode to JSON objects, the first naming its signature algorithm."""
     try:
@@ -109,6 +153,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             kind = "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else ""
             if kind:
                 found.append((kind, *m.span()))
+            elif pattern is _BASE64 and "\n" in m[0]:
+                found += [(k, m.start() + a, m.start() + b) for k, a, b in _keys_in_lines(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
