@@ -23,6 +23,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head title script style noscript template svg iframe object canvas audio video select textarea button".split())
+#: Elements that may stand in a page's head, and those of them that have content.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+HEAD_CONTENT = frozenset("noframes noscript script style template title".split())
 #: Elements that an open element of the same group ends at.
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Names that authors give to the parts of a page, for training.
@@ -44,7 +47,8 @@ class Page(HTMLParser):
     """The tree of a page: its blocks and, as leaves, the pieces of text in them.
 
     Nodes are in page order, so a parent comes before its children. Unclosed
-    elements end where the next element of their kind, or their parent, does.
+    elements end where the next element of their kind, or their parent, does;
+    an unclosed head ends at the first text or element that may not stand in it.
     """
 
     def __init__(self, html: str):
@@ -78,7 +82,12 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if self._hidden:
-            if tag == self._hidden[0]:
+            if self._hidden == ["head"]:
+                if tag in HEAD_CONTENT:
+                    self._hidden.append(tag)
+                elif tag not in IN_HEAD:
+                    self._hidden.clear()
+            elif tag == self._hidden[-1]:
                 self._hidden.append(tag)
             elif self._hidden[0] == "head" and tag == "body":
                 self._hidden.clear()
@@ -116,6 +125,8 @@ class Page(HTMLParser):
         if self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.pop()
+            elif tag == "head" == self._hidden[0]:
+                self._hidden.clear()
             return
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at][0] == tag:
@@ -129,6 +140,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
         if self._hidden or (self._leaf < 0 and not data.strip()):
             return
         if self._leaf < 0:
