@@ -153,7 +153,7 @@ def listing_measures(listing: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def total_stays(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
+def total_stays(listing: DataFrame | None, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
     """Listing rows (repeats included) and booked nights of active rows per (keys, month)."""
     m = measures if measures is not None else listing_measures(listing, keys)
     return m.select(*keys, "month_year", F.col("_rows").alias("total_listings"), "total_number_of_stays")
@@ -169,7 +169,7 @@ def with_changes(measures: DataFrame, keys: tuple[str, ...], order: Column) -> D
     )
 
 
-def percent_change(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
+def percent_change(listing: DataFrame | None, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
     """Active and inactive rows per (keys, month), with the previous month's counts and percent changes.
 
     The previous month is the nearest smaller label in text order within the
@@ -188,7 +188,7 @@ def percent_change(listing: DataFrame, keys: tuple[str, ...], measures: DataFram
     )
 
 
-def est_rev(listing: DataFrame, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
+def est_rev(listing: DataFrame | None, keys: tuple[str, ...], measures: DataFrame | None = None) -> DataFrame:
     """Distinct listings, revenue over all rows (active or not) and revenue per listing per (keys, month)."""
     m = measures if measures is not None else listing_measures(listing, keys)
     head = ("listing_neighbourhood", "month_year") if keys == AREA else ("month_year",) + tuple(keys)

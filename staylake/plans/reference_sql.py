@@ -22,8 +22,6 @@ DEPENDS = {
     "stage_lga_suburbs": (),
     "dim_listing": ("stage_listings",),
     "dim_hosting": ("stage_listings",),
-    "dim_lga": ("stage_lga_codes", "stage_lga_suburbs"),
-    "fact_table": ("stage_listings", "dim_lga"),
     "total_stays": ("dim_listing",),
     "percent_change": ("dim_listing",),
     "est_rev": ("dim_listing",),

@@ -1,18 +1,23 @@
-"""Full refresh: rebuild every staging, star-schema and mart table from the files present.
+"""The stored tables: how each is built from the raw sources or from other tables, and how they are replaced.
+
+``TABLES`` says for every staging, star-schema and mart table which tables it
+reads. ``build_tables`` writes the tables asked for and those they rest on, in
+order, each read back from what was just written, so every step starts from
+stored data. ``full_refresh`` builds them all.
 
 Tables are written under a warehouse root as ``<layer>/<table>/data/<version>``
 and become current only when a row naming the version is appended to the
 table's ``_versions`` log, after the data is completely written. A failed or
 stopped build therefore leaves the previous version current, and a rerun on
-the same files writes identical tables. Each build reads its inputs back from
-the tables just written, so every step starts from materialised data.
+the same files writes identical tables.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,34 +27,63 @@ from staylake.plans import marts, staging, star
 from staylake.sources.routing import route_files
 from staylake.sources.tables import RawSources
 
-# Layer of each built table, in build (dependency) order.
-BUILD_ORDER = (
-    ("staging", "staging_listing"),
-    ("staging", "staging_listing_quarantine"),
-    ("staging", "staging_code"),
-    ("staging", "staging_suburb"),
-    ("staging", "staging_g01"),
-    ("staging", "staging_g02"),
-    ("datawarehouse", "dim_listing"),
-    ("datawarehouse", "dim_hosting"),
-    ("datawarehouse", "dim_lga"),
-    ("datawarehouse", "dim_censusg01"),
-    ("datawarehouse", "dim_censusg02"),
-    ("datawarehouse", "fact_table"),
-    ("datamart", "dm_superhost_price"),
-    ("datamart", "total_stays"),
-    ("datamart", "percent_change"),
-    ("datamart", "est_rev"),
-    ("datamart", "dm_listing_neighbourhood"),
-    ("datamart", "dm_superhost_score"),
-    ("datamart", "property_total_stays"),
-    ("datamart", "property_percent_change"),
-    ("datamart", "property_est_rev"),
-    ("datamart", "dm_property_type"),
-    ("datamart", "dm_host_neighbourhood"),
-)
-
-PARTITIONED_BY_MONTH = {"staging_listing", "dim_listing"}
+
+@dataclass(frozen=True)
+class Table:
+    """One stored table: its layer, the tables it reads and how it is built from the raw sources and these."""
+
+    layer: str
+    reads: tuple[str, ...]
+    build: Callable[..., DataFrame]
+    partition_by: str | None = None
+
+
+def _mart_tables(keys: tuple[str, ...], measures: str, names: tuple[str, str, str, str, str]) -> dict[str, Table]:
+    """The tables of one mart: measures taken in one pass over the listings, four tables of figures, and the mart."""
+    prices, stays, change, revenue, mart = names
+    return {
+        measures: Table("datawarehouse", ("dim_listing",), lambda raw, listing: marts.listing_measures(listing, keys)),
+        prices: Table(
+            "datamart",
+            ("fact_table", "dim_listing", "dim_hosting", measures),
+            lambda raw, fact, listing, hosting, m: marts.superhost_price(fact, listing, hosting, keys, m),
+        ),
+        stays: Table("datamart", (measures,), lambda raw, m: marts.total_stays(None, keys, m)),
+        change: Table("datamart", (measures,), lambda raw, m: marts.percent_change(None, keys, m)),
+        revenue: Table("datamart", (measures,), lambda raw, m: marts.est_rev(None, keys, m)),
+        mart: Table("datamart", names[:4], lambda raw, prices, *figures: marts.assemble_mart(prices, figures, keys)),
+    }
+
+
+#: Every stored table, each after the tables it reads.
+TABLES: dict[str, Table] = {
+    "staging_listing": Table("staging", (), lambda raw: staging.stage_listings(raw.listings), "month_year"),
+    "staging_listing_quarantine": Table("staging", (), lambda raw: staging.quarantine_listing_rows(raw.listings)),
+    "staging_code": Table("staging", (), lambda raw: staging.stage_lga_codes(raw.codes)),
+    "staging_suburb": Table("staging", (), lambda raw: staging.stage_lga_suburbs(raw.suburbs)),
+    "staging_g01": Table("staging", (), lambda raw: staging.stage_census_g01(raw.census_g01)),
+    "staging_g02": Table("staging", (), lambda raw: staging.stage_census_g02(raw.census_g02)),
+    "dim_listing": Table("datawarehouse", ("staging_listing",), lambda raw, staged: star.dim_listing(staged), "month_year"),
+    "dim_hosting": Table("datawarehouse", ("staging_listing",), lambda raw, staged: star.dim_hosting(staged)),
+    "dim_lga": Table("datawarehouse", ("staging_code", "staging_suburb"), lambda raw, codes, suburbs: star.dim_lga(codes, suburbs)),
+    "dim_censusg01": Table("datawarehouse", ("staging_g01",), lambda raw, g01: star.dim_censusg01(g01)),
+    "dim_censusg02": Table("datawarehouse", ("staging_g02",), lambda raw, g02: star.dim_censusg02(g02)),
+    "fact_table": Table("datawarehouse", ("staging_listing", "dim_lga"), lambda raw, staged, lga: star.fact_table(staged, lga)),
+    **_mart_tables(
+        marts.AREA, "area_measures", ("dm_superhost_price", "total_stays", "percent_change", "est_rev", "dm_listing_neighbourhood")
+    ),
+    **_mart_tables(
+        marts.PROPERTY,
+        "property_measures",
+        ("dm_superhost_score", "property_total_stays", "property_percent_change", "property_est_rev", "dm_property_type"),
+    ),
+    "dm_host_neighbourhood": Table(
+        "datamart", ("dim_listing", "dim_hosting", "dim_lga"), lambda raw, listing, hosting, lga: marts.host_neighbourhood(listing, hosting, lga)
+    ),
+}
+
+#: Tables that serve the others and are not counted in a refresh.
+HELPERS = ("staging_listing_quarantine", "area_measures", "property_measures")
 
 
 class Warehouse:
@@ -70,9 +104,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        log = self.spark.createDataFrame(
-            [(version, path, datetime.now(timezone.utc))], "version string, path string, committed_at timestamp"
-        )
+        entry = [F.lit(version).alias("version"), F.lit(path).alias("path"), F.current_timestamp().alias("committed_at")]
+        log = self.spark.range(1).select(*entry)
         log.coalesce(1).write.mode("append").parquet(f"{self._table(layer, name)}/_versions")
         return path
 
@@ -97,50 +130,30 @@ class Warehouse:
         return self.spark.read.parquet(self.current_path(layer, name))
 
 
-def _listed_listings(raw: RawSources) -> DataFrame:
-    """Listing lines of the files the manifest lists as landed listing files."""
-    paths = route_files(raw.manifest).where(F.col("raw_table") == "listings").select(F.col("path").alias("source_file"))
-    return raw.listings.join(paths.distinct(), "source_file", "left_semi")
+def _needed(names: Iterable[str]) -> list[str]:
+    """The named tables and all they rest on, in building order."""
+    wanted = set(names)
+    for name in reversed(TABLES):  # readers come after what they read
+        if name in wanted:
+            wanted.update(TABLES[name].reads)
+    return [name for name in TABLES if name in wanted]
+
+
+def build_tables(raw: RawSources, warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Build the named tables and all they rest on anew, and return them as read back from the warehouse."""
+    built: dict[str, DataFrame] = {}
+    for name in _needed(names):
+        table = TABLES[name]
+        rows = table.build(raw, *[built[n] for n in table.reads])
+        path = warehouse.write(table.layer, name, rows, table.partition_by)
+        built[name] = warehouse.spark.read.schema(rows.schema).parquet(path)
+    return built
 
 
 def full_refresh(raw: RawSources, warehouse: Warehouse) -> DataFrame:
-    """Rebuild all tables in dependency order; returns (table_name, row_count) of each built table."""
-    w = warehouse
-    spark = w.spark
-    listings = _listed_listings(raw)
-
-    written: dict[str, str] = {}
-
-    def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-        written[name] = w.write(layer, name, df, "month_year" if name in PARTITIONED_BY_MONTH else None)
-        return spark.read.parquet(written[name])
-
-    staged = put("staging", "staging_listing", staging.stage_listings(listings).select(*staging.STAGED_LISTING_COLUMNS))
-    put("staging", "staging_listing_quarantine", staging.quarantine_listing_rows(listings))
-    codes = put("staging", "staging_code", staging.stage_lga_codes(raw.codes))
-    suburbs = put("staging", "staging_suburb", staging.stage_lga_suburbs(raw.suburbs))
-    g01 = put("staging", "staging_g01", staging.stage_census_g01(raw.census_g01))
-    g02 = put("staging", "staging_g02", staging.stage_census_g02(raw.census_g02))
-
-    listing = put("datawarehouse", "dim_listing", star.dim_listing(staged))
-    hosting = put("datawarehouse", "dim_hosting", star.dim_hosting(staged))
-    lga = put("datawarehouse", "dim_lga", star.dim_lga(codes, suburbs))
-    put("datawarehouse", "dim_censusg01", star.dim_censusg01(g01))
-    put("datawarehouse", "dim_censusg02", star.dim_censusg02(g02))
-    fact = put("datawarehouse", "fact_table", star.fact_table(staged, lga))
-
-    for keys, names in (
-        (marts.AREA, ("dm_superhost_price", "total_stays", "percent_change", "est_rev", "dm_listing_neighbourhood")),
-        (marts.PROPERTY, ("dm_superhost_score", "property_total_stays", "property_percent_change", "property_est_rev", "dm_property_type")),
-    ):
-        measures = marts.listing_measures(listing, keys).cache()
-        a = put("datamart", names[0], marts.superhost_price(fact, listing, hosting, keys, measures))
-        b = put("datamart", names[1], marts.total_stays(listing, keys, measures))
-        c = put("datamart", names[2], marts.percent_change(listing, keys, measures))
-        d = put("datamart", names[3], marts.est_rev(listing, keys, measures))
-        measures.unpersist()
-        put("datamart", names[4], marts.assemble_mart(a, [b, c, d], keys))
-    put("datamart", "dm_host_neighbourhood", marts.host_neighbourhood(listing, hosting, lga))
-
-    counts = [(name, spark.read.parquet(written[name]).count()) for _, name in BUILD_ORDER if name != "staging_listing_quarantine"]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    """Rebuild all tables from the files that the manifest lists; returns (table_name, row_count) of each."""
+    paths = route_files(raw.manifest).where(F.col("raw_table") == "listings").select(F.col("path").alias("source_file"))
+    listed = raw.listings.join(paths.distinct(), "source_file", "left_semi")
+    built = build_tables(raw.with_listings(listed), warehouse, TABLES)
+    counts = [(name, rows.count()) for name, rows in built.items() if name not in HELPERS]
+    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding the delivered Parquet
 tables (``listing_snapshots``, ``landed_files``, ``lga_codes``,
-``lga_suburbs``, ``census_g01``, ``census_g02``) and returns the job's result
-as a lazy DataFrame. They compose the plans in :mod:`staylake.plans`; a data
+``lga_suburbs``, ``census_g01``, ``census_g02``) and returns the job's result.
+Jobs named for a staging, star-schema or mart table write it to the warehouse
+and return what they read back; most others are lazy. They compose the plans in :mod:`staylake.plans`; a data
 team calls the plans directly on their own sources.
 """
 
@@ -72,37 +73,48 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return Star(read_raw_tables(spark, folder))
 
 
+def _warehouse(spark: SparkSession, folder: str) -> refresh.Warehouse:
+    """The warehouse of one source folder, under the session's warehouse directory."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.Warehouse(spark, f"{warehouse_dir(spark)}/staylake/{tag}")
+
+
+def _built(spark: SparkSession, folder: str, name: str, *others: str) -> DataFrame:
+    """A table read back from the warehouse after building it, what it rests on, and ``others`` from the delivered files."""
+    return refresh.build_tables(read_raw_tables(spark, folder), _warehouse(spark, folder), [name, *others])[name]
+
+
 # Staging ------------------------------------------------------------------
 
 
 def stage_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging listing rows, one per valid delivered line, tagged with the month."""
-    return _star(spark, folder).staged
+    return _built(spark, folder, "staging_listing", "staging_listing_quarantine")
 
 
 def quarantine_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered listing lines that fail typing, with the first bad field."""
-    return staging.quarantine_listing_rows(read_raw_tables(spark, folder).listings)
+    return _built(spark, folder, "staging_listing_quarantine")
 
 
 def stage_lga_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Area code file as text."""
-    return _star(spark, folder).codes
+    return _built(spark, folder, "staging_code")
 
 
 def stage_lga_suburbs(spark: SparkSession, folder: str) -> DataFrame:
     """Suburb file as text."""
-    return _star(spark, folder).suburbs
+    return _built(spark, folder, "staging_suburb")
 
 
 def stage_census_g01(spark: SparkSession, folder: str) -> DataFrame:
     """Census population by sex and age as integer counts."""
-    return staging.stage_census_g01(read_raw_tables(spark, folder).census_g01)
+    return _built(spark, folder, "staging_g01")
 
 
 def stage_census_g02(spark: SparkSession, folder: str) -> DataFrame:
     """Census medians and averages rounded to integers."""
-    return staging.stage_census_g02(read_raw_tables(spark, folder).census_g02)
+    return _built(spark, folder, "staging_g02")
 
 
 # Star schema --------------------------------------------------------------
@@ -110,32 +122,32 @@ def stage_census_g02(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Listing dimension."""
-    return _star(spark, folder).listing
+    return _built(spark, folder, "dim_listing")
 
 
 def dim_hosting(spark: SparkSession, folder: str) -> DataFrame:
     """Host dimension, one row per staged row."""
-    return _star(spark, folder).hosting
+    return _built(spark, folder, "dim_hosting")
 
 
 def dim_lga(spark: SparkSession, folder: str) -> DataFrame:
     """Area dimension with suburbs."""
-    return _star(spark, folder).lga
+    return _built(spark, folder, "dim_lga")
 
 
 def dim_censusg01(spark: SparkSession, folder: str) -> DataFrame:
     """Census population dimension keyed by the bare area code."""
-    return star.dim_censusg01(stage_census_g01(spark, folder))
+    return _built(spark, folder, "dim_censusg01")
 
 
 def dim_censusg02(spark: SparkSession, folder: str) -> DataFrame:
     """Census medians dimension keyed by the bare area code."""
-    return star.dim_censusg02(stage_census_g02(spark, folder))
+    return _built(spark, folder, "dim_censusg02")
 
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (listing, host, area code) triples."""
-    return _star(spark, folder).fact
+    return _built(spark, folder, "fact_table")
 
 
 def fact_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,62 +160,57 @@ def fact_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_superhost_price(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts, superhosts and active prices per neighbourhood and month."""
-    s = _star(spark, folder)
-    return marts.superhost_price(s.fact, s.listing, s.hosting, marts.AREA)
+    return _built(spark, folder, "dm_superhost_price")
 
 
 def total_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and booked nights per neighbourhood and month."""
-    return marts.total_stays(_star(spark, folder).listing, marts.AREA)
+    return _built(spark, folder, "total_stays")
 
 
 def percent_change(spark: SparkSession, folder: str) -> DataFrame:
     """Active/inactive counts and their change per neighbourhood and month."""
-    return marts.percent_change(_star(spark, folder).listing, marts.AREA)
+    return _built(spark, folder, "percent_change")
 
 
 def est_rev(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and revenue per listing per neighbourhood and month."""
-    return marts.est_rev(_star(spark, folder).listing, marts.AREA)
+    return _built(spark, folder, "est_rev")
 
 
 def dm_listing_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 1: monthly key figures per listing neighbourhood."""
-    s = _star(spark, folder)
-    return marts.build_mart(s.fact, s.listing, s.hosting, marts.AREA)
+    return _built(spark, folder, "dm_listing_neighbourhood")
 
 
 def dm_superhost_score(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts, superhosts and active prices per property type, room type, capacity and month."""
-    s = _star(spark, folder)
-    return marts.superhost_price(s.fact, s.listing, s.hosting, marts.PROPERTY)
+    return _built(spark, folder, "dm_superhost_score")
 
 
 def property_total_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and booked nights per property group and month."""
-    return marts.total_stays(_star(spark, folder).listing, marts.PROPERTY)
+    return _built(spark, folder, "property_total_stays")
 
 
 def property_percent_change(spark: SparkSession, folder: str) -> DataFrame:
     """Active/inactive counts and their change per property group and month."""
-    return marts.percent_change(_star(spark, folder).listing, marts.PROPERTY)
+    return _built(spark, folder, "property_percent_change")
 
 
 def property_est_rev(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and revenue per listing per property group and month."""
-    return marts.est_rev(_star(spark, folder).listing, marts.PROPERTY)
+    return _built(spark, folder, "property_est_rev")
 
 
 def dm_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 2: monthly key figures per property type, room type and capacity."""
-    s = _star(spark, folder)
-    return marts.build_mart(s.fact, s.listing, s.hosting, marts.PROPERTY)
+    return _built(spark, folder, "dm_property_type")
 
 
 def dm_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 3: hosts and active revenue per month and host area."""
-    s = _star(spark, folder)
-    return marts.host_neighbourhood(s.listing, s.hosting, s.lga)
+    return _built(spark, folder, "dm_host_neighbourhood")
 
 
 # Snapshots and history ----------------------------------------------------
@@ -332,17 +339,17 @@ def top_hosts_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_neighbourhoods_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Five highest-revenue neighbourhoods per month."""
-    return market.top_neighbourhoods_by_revenue(est_rev(spark, folder))
+    return market.top_neighbourhoods_by_revenue(marts.est_rev(_star(spark, folder).listing, marts.AREA))
 
 
 def rolling_revenue_three_months(spark: SparkSession, folder: str) -> DataFrame:
     """Three-month rolling revenue per neighbourhood."""
-    return market.rolling_revenue_three_months(est_rev(spark, folder))
+    return market.rolling_revenue_three_months(marts.est_rev(_star(spark, folder).listing, marts.AREA))
 
 
 def cumulative_stays_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Running booked nights per neighbourhood in calendar order."""
-    return market.cumulative_stays_by_area(total_stays(spark, folder))
+    return market.cumulative_stays_by_area(marts.total_stays(_star(spark, folder).listing, marts.AREA))
 
 
 def occupancy_by_room_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,12 +533,6 @@ def host_listing_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.host_listing_components(_star(spark, folder).staged)
 
 
-def _warehouse(spark: SparkSession, folder: str) -> refresh.Warehouse:
-    """The warehouse of one source folder, under the session's warehouse directory."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return refresh.Warehouse(spark, f"{warehouse_dir(spark)}/staylake/{tag}")
-
-
 def _model_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{_warehouse(spark, folder).root}/models/{name}"
 
