@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``).
+"""Corpus jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``, ``embeddings``).
 
 Each function takes a session and the folder and returns the job's result for
 the whole table.
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import decontaminate, host_rules, html_text, line_dedup, mixing, near_dups, repeats, secret_scan, sharding, token_counts
+from staylake.llm import (
+    decontaminate, host_rules, html_text, language_id, line_dedup, mixing, near_dups, repeats, secret_scan, sharding, spelling, token_counts, whitening,
+)
 from staylake.sources.tables import read_table
 
 
@@ -63,3 +65,19 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality signals and verdict of every document."""
     return host_rules.judge_documents(read_table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the labelled ones; the rest, by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return language_id.identify_languages(read_table(spark, folder, "documents"), held_out)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, whitened."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the spelling it is a variant of."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
