@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -84,6 +85,8 @@ TABLES: dict[str, Table] = {
 
 #: Tables that serve the others and are not counted in a refresh.
 HELPERS = ("staging_listing_quarantine", "area_measures", "property_measures")
+#: Tables built at the same time, so that small ones don't leave the cluster idle.
+AT_ONCE = 4
 
 
 class Warehouse:
@@ -140,14 +143,22 @@ def _needed(names: Iterable[str]) -> list[str]:
 
 
 def build_tables(raw: RawSources, warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Build the named tables and all they rest on anew, and return them as read back from the warehouse."""
-    built: dict[str, DataFrame] = {}
-    for name in _needed(names):
-        table = TABLES[name]
-        rows = table.build(raw, *[built[n] for n in table.reads])
+    """Build the named tables and all they rest on anew, and return them as read back from the warehouse.
+
+    A table starts once those it reads are stored. If one fails, those that
+    read it fail too and keep their old versions.
+    """
+    built: dict[str, Future[DataFrame]] = {}
+
+    def build(table: Table, name: str) -> DataFrame:
+        rows = table.build(raw, *[built[n].result() for n in table.reads])
         path = warehouse.write(table.layer, name, rows, table.partition_by)
-        built[name] = warehouse.spark.read.schema(rows.schema).parquet(path)
-    return built
+        return warehouse.spark.read.schema(rows.schema).parquet(path)
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        for name in _needed(names):  # what a table reads is submitted, so also started, before it
+            built[name] = pool.submit(build, TABLES[name], name)
+    return {name: future.result() for name, future in built.items()}
 
 
 def full_refresh(raw: RawSources, warehouse: Warehouse) -> DataFrame:
