@@ -1,7 +1,7 @@
 """Column expressions shared by the staging, star-schema and mart builds."""
 
 from staylake.functions.dates import dmy_date
-from staylake.functions.months import month_ordinal
+from staylake.functions.months import month_label, month_ordinal
 from staylake.functions.numbers import (
     correlation,
     integer_text,
@@ -19,6 +19,7 @@ __all__ = [
     "dmy_date",
     "integer_text",
     "is_integer_text",
+    "month_label",
     "month_ordinal",
     "nfc_strip",
     "null_tokens",

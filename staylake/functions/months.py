@@ -17,3 +17,9 @@ def month_ordinal(col: Column | str) -> Column:
     month = F.substring(c, 1, 2).try_cast("int")
     year = F.substring(c, 4, 4).try_cast("int")
     return F.when(c.rlike(r"^[0-9]{2}_[0-9]{4}$"), year * 12 + month - 1)
+
+
+def month_label(ordinal: Column | str) -> Column:
+    """The 'MM_YYYY' label at a calendar position (the inverse of :func:`month_ordinal`)."""
+    c = F.col(ordinal) if isinstance(ordinal, str) else ordinal
+    return F.concat(F.lpad((c % 12 + 1).cast("string"), 2, "0"), F.lit("_"), F.floor(c / 12).cast("string"))

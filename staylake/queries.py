@@ -11,13 +11,15 @@ team calls the plans directly on their own sources.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from staylake.plans import (
-    census, cleaning, comparisons, corrected, delivery, graph, history, keyed_tables, market, marts, models, refresh, staging, star, vintages,
+    census, cleaning, comparisons, corrected, delivery, disclosure, drift, graph, history, incremental, keyed_tables, listing_months, market, marts, models,
+    refresh, staging, star, summaries, superhosts, vintages,
 )
 from staylake.functions import month_ordinal
 from staylake.functions.dates import utc_moment
@@ -525,6 +527,62 @@ def monthly_figures_vintages(spark: SparkSession, folder: str) -> DataFrame:
     return vintages.monthly_figures_vintages(s.staged_rows, s.raw.manifest)
 
 
+# Facts per listing and month ----------------------------------------------
+
+
+def fact_listing_month(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listing and month with its measures, area and host version, written to the warehouse."""
+    s = _star(spark, folder)
+    return listing_months.write_listing_month_facts(_warehouse(spark, folder), s.snapshot, s.codes)
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each area's revenue changed from month to month."""
+    return listing_months.revenue_change_drivers(fact_listing_month(spark, folder))
+
+
+def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long new listings stay on the market, per room type."""
+    return listing_months.listing_survival(_star(spark, folder).snapshot)
+
+
+def superhost_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Price ratio of a listing with and without superhost status."""
+    return superhosts.superhost_price_effect(_star(spark, folder).snapshot)
+
+
+def publishable_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month, area and room type with what must stay hidden left out."""
+    return disclosure.publishable_revenue(_star(spark, folder).snapshot)
+
+
+def file_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered listing file against the month before, field by field."""
+    return drift.file_drift(_star(spark, folder).staged_rows)
+
+
+def distinct_counts_over_months(spark: SparkSession, folder: str, resume: bool = False) -> DataFrame:
+    """Distinct listings and hosts per area over any range of months, from summaries stored per file.
+
+    With ``resume``, only files without a stored summary are read.
+    """
+    stored = summaries.store_summaries(_warehouse(spark, folder), _star(spark, folder).staged_rows, resume)
+    return summaries.distinct_counts_over_months(stored)
+
+
+def mart_incremental_update(spark: SparkSession, folder: str, cutoff: str = "2020-11-01 00:00:00") -> DataFrame:
+    """The corrected mart 1 as of ``cutoff``, brought up to date from the files landed later, with what changed.
+
+    The mart is stored in a new folder; :class:`~staylake.plans.incremental.IncrementalMart` keeps one going.
+    """
+    raw = read_raw_tables(spark, folder)
+    mart = incremental.IncrementalMart(spark, f"{_warehouse(spark, folder).root}/incremental/{uuid.uuid4().hex}")
+    mart.add_files(raw.listings, raw.manifest, F.col("landed_at") <= utc_moment(cutoff))
+    before = mart.read()
+    mart.add_files(raw.listings, raw.manifest)
+    return incremental.compare_marts(before, mart.read())
+
+
 # Graph and models ---------------------------------------------------------
 
 
