@@ -24,8 +24,8 @@ _POOL_BITS = 13
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BLOCK = 1 << 20
-#: Share of a text's weight that rounding may hide.
-_SLACK = 1e-4
+#: Error of a similarity by rounding.
+_SLACK = 1e-5
 
 
 def shingles(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,23 +103,6 @@ def weights(found: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.nda
     return (1 + np.log(counts)).astype(np.float32) * rarity[(found >> np.uint64(64 - _BITS)).astype(np.int64)]
 
 
-def leading_shingles(found: np.ndarray, weight: np.ndarray, rarity: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """The rarest shingles of a text, so many that every text of at least this similarity shares one.
-
-    All texts order their shingles alike, by rarity, then hash. If the first
-    shingle in common comes late, what follows weighs too little to reach the
-    similarity. The lowest 8 bits of each hash are replaced by the share of the
-    weight that stands before it, rounded down, in 255ths of the largest one
-    possible.
-    """
-    order = np.argsort(-rarity[(found >> np.uint64(64 - _BITS)).astype(np.int64)], kind="stable")
-    sums = np.cumsum(weight[order], dtype=np.float64)
-    before = np.concatenate([[0.0], sums[:-1]]) / sums[-1]
-    n = int(np.searchsorted(before, 1 - similarity + _SLACK, "right"))
-    place = np.minimum(before[:n] / max(1 - similarity, _SLACK) * 255, 255).astype(np.uint64)
-    return (found[order[:n]] & ~np.uint64(255) | place).view(np.int64)
-
-
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Sum of the smaller weights over the sum of the larger ones; each side has sorted shingles and their weights."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -172,61 +155,53 @@ class ConsistentSampler:
         return out.view(np.int64)
 
 
-def _signatures(docs: DataFrame, rarity, similarity: float) -> DataFrame:
-    """Per document, the digest of its text, its band hashes, leading shingles and total weight; none for a text without words."""
+def _signatures(docs: DataFrame, rarity) -> DataFrame:
+    """Per document, the digest of its text and its band hashes; none for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = ConsistentSampler()
         for block in blocks(batches, "_text", _BLOCK):
-            bands, leading, total = [], [], []
-            for found, counts in shingles(block.column("_text").to_pylist()):
-                weight = weights(found, counts, rarity.value)
-                bands.append(sampler.bands(found, weight) if len(found) else [])
-                leading.append(leading_shingles(found, weight, rarity.value, similarity) if len(found) else [])
-                total.append(float(weight.sum()))
-            columns = [pa.array(bands, pa.list_(pa.int64())), pa.array(leading, pa.list_(pa.int64())), pa.array(total, pa.float32())]
-            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), *columns], names=["_id", "_key", "bands", "leading", "weight"])
-
-    schema = "_id long, _key binary, bands array<long>, leading array<long>, weight float"
-    return docs.select("_id", "_key", F.col("_text").cast("binary").alias("_text")).mapInArrow(sign, schema)
-
+            bands = [sampler.bands(found, weights(found, counts, rarity.value)) if len(found) else [] for found, counts in shingles(block.column("_text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["_id", "_key", "bands"])
 
-def _unlinked_pairs(texts: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) of texts in different components that may reach the similarity.
-
-    Such texts share a leading shingle, and from the first one in common on,
-    both weigh enough for the overlap that the similarity asks for.
-    """
-    known = texts.where(F.size("leading") > 0).join(labels, "_key", "left").withColumn("component", F.coalesce("component", "_key"))
-    spot = known.select("_key", "component", "weight", F.explode("leading").alias("spot")).withColumn("shingle", F.shiftright("spot", 8))
-    group = F.xxhash64("component")
-    mixed = stored(spot.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low <> high").select("shingle"))
-    rest = F.col("weight") * (1 - F.col("spot").bitwiseAND(255) / 255 * (1 - similarity))
-    spot = stored(spot.join(mixed, "shingle").select("shingle", "_key", "component", "weight", rest.cast("float").alias("rest")))
-    a, b = (spot.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("_key", "component", "weight", "rest")]) for k in "ab")
-    needed = (F.col("weight_a") + F.col("weight_b")) * (similarity / (1 + similarity) * (1 - _SLACK))
-    enough = (F.col("component_a") < F.col("component_b")) & (F.least("rest_a", "rest_b") >= needed)
-    return a.join(b, "shingle").where(enough).select(F.col("_key_a").alias("a"), F.col("_key_b").alias("b")).distinct()
+    return docs.select("_id", "_key", F.col("_text").cast("binary").alias("_text")).mapInArrow(sign, "_id long, _key binary, bands array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
-    """The pairs (a, b) with ``is_near``: whether their weighted Jaccard similarity reaches the threshold."""
+def _compared(pairs: DataFrame, bodies: DataFrame, rarity) -> DataFrame:
+    """The pairs (a, b) of text numbers with their weighted Jaccard ``similarity``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, center = None, None
         for block in blocks(batches, "text_a", _BLOCK):
-            near = []
+            found_similarity = []
             keys, others = block.column("b").to_pylist(), block.column("text_b")
             for i, (found, counts) in enumerate(shingles(block.column("text_a").to_pylist())):
                 if keys[i] != last:
                     f, n = next(shingles([others[i].as_py()]))
                     last, center = keys[i], (f, weights(f, n, rarity.value))
-                near.append(weighted_jaccard((found, weights(found, counts, rarity.value)), center) >= similarity)
-            yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(near, pa.bool_())], names=["a", "b", "is_near"])
+                found_similarity.append(weighted_jaccard((found, weights(found, counts, rarity.value)), center))
+            yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(found_similarity, pa.float64())], names=["a", "b", "similarity"])
 
-    side = lambda k: texts.select(F.col("_key").alias(k), F.col("_text").cast("binary").alias(f"text_{k}"))
+    side = lambda k: bodies.select(F.col("text").alias(k), F.col("_text").cast("binary").alias(f"text_{k}"))
     rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return rows.mapInArrow(compare, "a binary, b binary, is_near boolean")
+    return rows.mapInArrow(compare, "a long, b long, similarity double")
+
+
+def _pairs_apart(member: DataFrame, compared: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and may be close.
+
+    ``member`` has each bucket's texts and its centre, to which all of them have
+    been ``compared``. One minus the similarity is a distance: two texts that
+    are not about equally far from the centre can't be close to each other.
+    """
+    known = member.join(compared.select(F.col("a").alias("text"), F.col("b").alias("center"), "similarity"), ["text", "center"])
+    known = known.join(labels.withColumnRenamed("node", "text"), "text", "left").withColumn("component", F.coalesce("component", "text"))
+    # the centre itself has been compared with all others, so it needs no row
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
+    known = stored(known.join(mixed, "bucket").select("bucket", "text", "component", "similarity"))
+    a, b = (known.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("text", "component", "similarity")]) for k in "ab")
+    may_be_close = (F.col("component_a") < F.col("component_b")) & (F.abs(F.col("similarity_a") - F.col("similarity_b")) <= 1 - similarity + _SLACK)
+    return a.join(b, "bucket").where(may_be_close).select(F.col("text_a").alias("a"), F.col("text_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -237,9 +212,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     those that share two neighbouring bands in a narrower one as well. In every
     bucket each text is compared with the most central one, whose other buckets
     are largest: in a family of edited copies, that is the original. This links
-    most of a large family without a list of its pairs. Close pairs that are
-    still apart are then found through their rarest shingles, which misses
-    none. Linked texts form a class.
+    most of a large family without a list of its pairs. All other pairs of a
+    bucket that are still apart, and that their distances to its centre allow
+    to be close, are compared after that. Linked texts form a class.
 
     Returns the id, ``class_id`` (smallest id in the class) and ``class_size``.
     Texts without words, null ones included, are equal texts. A null id is
@@ -250,37 +225,34 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce(F.col(doc_id).cast("long"), low).alias("_id"), F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("_key"), F.col(text).alias("_text")
     )
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, text))
-    signed = stored(_signatures(keyed, rarity, similarity))
-    texts = stored(signed.groupBy("_key").agg(F.max("_id").alias("_id"), *[F.first(c).alias(c) for c in ("bands", "leading", "weight")]))
+    signed = stored(_signatures(keyed, rarity))
+    texts = signed.groupBy("_key").agg(F.max("_id").alias("_id"), F.first("bands").alias("bands"))
+    texts = stored(texts.withColumn("text", F.monotonically_increasing_id()))  # fixed once written
     # a bucket per band, and a narrower one per pair of neighbouring bands
     after = lambda i: F.get("bands", (i + 1) % BANDS)
     narrow = F.transform("bands", lambda x, i: F.xxhash64(x, after(i)))
-    member = texts.where(F.size("bands") > 0).select("_key", F.explode(F.concat("bands", narrow)).alias("bucket"))
-    shared = stored(member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    member = texts.where(F.size("bands") > 0).select("text", F.explode(F.concat("bands", narrow)).alias("bucket"))
+    shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     member = stored(member.join(shared, "bucket"))
-    score = stored(member.groupBy("_key").agg(F.sum(F.log2("n")).alias("score")))
-    centers = stored(member.join(score, "_key").groupBy("bucket").agg(F.max(F.struct("score", "_key"))["_key"].alias("center")))
-    pairs = stored(member.join(centers, "bucket").where("_key <> center").select(F.col("_key").alias("a"), F.col("center").alias("b")).distinct())
-
-    def near(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("_key")).union(pairs.select("b")).distinct()
-        wanted = stored(wanted.join(texts.select("_key", "_id"), "_key"))
-        # always a merge join, so that the cost follows the corpus at any size
-        bodies = stored(keyed.join(wanted.hint("merge"), ["_key", "_id"]).select("_key", "_text"))
-        return stored(_verified(pairs, bodies, rarity, similarity).where("is_near"))
-
-    label = lambda links: stored(component_labels(links, "a", "b").withColumnRenamed("node", "_key"))
-    links = near(pairs)
-    labels = label(links)
+    score = member.groupBy("text").agg(F.sum(F.log2("n")).alias("score"))
+    centers = stored(member.join(score, "text").groupBy("bucket").agg(F.max(F.struct("score", "text"))["text"].alias("center")))
+    member = stored(member.join(centers, "bucket").where("text <> center").select("bucket", "text", "center"))
+    pairs = member.select(F.col("text").alias("a"), F.col("center").alias("b")).distinct()
+    wanted = stored(pairs.select(F.col("a").alias("text")).union(pairs.select("b")).distinct().join(texts.select("text", "_key", "_id"), "text"))
+    bodies = stored(keyed.join(wanted, ["_key", "_id"]).select("text", "_text"))
+    compared = stored(_compared(pairs, bodies, rarity))
     release_shuffles(docs.sparkSession)
-    apart = stored(_unlinked_pairs(texts, labels, similarity))
+    links = compared.where(F.col("similarity") >= similarity)
+    labels = stored(component_labels(links, "a", "b"))
+    apart = stored(_pairs_apart(member, compared, labels, similarity))
+    more = stored(_compared(apart, bodies, rarity).where(F.col("similarity") >= similarity))
+    if not more.isEmpty():
+        labels = stored(component_labels(links.union(more), "a", "b"))
     release_shuffles(docs.sparkSession)
-    if not apart.isEmpty() and not (more := near(apart)).isEmpty():
-        labels = label(links.union(more))
-    known = signed.select("_id", "_key").join(labels, "_key", "left").select("_id", F.coalesce("component", "_key").alias("component"))
-    classes = stored(known.groupBy("component").agg(F.min(F.when(F.col("_id") > low, F.col("_id"))).alias("class_id"), F.count("*").alias("class_size")))
-    out = known.join(classes, "component").select(F.when(F.col("_id") > low, F.col("_id")).cast(docs.schema[doc_id].dataType).alias(doc_id), "class_id", "class_size")
-    return out
+    known = texts.join(labels.withColumnRenamed("node", "text"), "text", "left").select("_key", F.coalesce("component", "text").alias("component"))
+    known = stored(signed.select("_id", "_key").join(known, "_key").select("_id", "component"))
+    classes = known.groupBy("component").agg(F.min(F.when(F.col("_id") > low, F.col("_id"))).alias("class_id"), F.count("*").alias("class_size"))
+    return known.join(classes, "component").select(F.when(F.col("_id") > low, F.col("_id")).cast(docs.schema[doc_id].dataType).alias(doc_id), "class_id", "class_size")
 
 
 def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
