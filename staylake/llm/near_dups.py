@@ -17,6 +17,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Samples per signature: a pair at similarity 0.8 misses all bands with a chance of 2 in 10,000.
 BANDS, ROWS = 12, 3
+#: Samples that two texts must agree in before they are compared as a pair: one in 5,000 pairs at similarity 0.8 agrees in fewer.
+AGREE = 19
 #: Document frequencies are kept for this many groups of shingles (a power of two), whatever the corpus size.
 _BITS = 18
 _PARTS = 64
@@ -146,9 +148,9 @@ class ConsistentSampler:
             best = low if best is None else np.minimum(best, low)
         return chosen
 
-    def bands(self, found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def bands(self, samples: np.ndarray) -> np.ndarray:
         """One hash per band; texts that share one are candidates."""
-        rows = self.samples(found, weight).reshape(BANDS, ROWS)
+        rows = samples.reshape(BANDS, ROWS)
         out = np.arange(BANDS, dtype=np.uint64)
         for i in range(ROWS):
             out = mix(out + rows[:, i])
@@ -156,15 +158,23 @@ class ConsistentSampler:
 
 
 def _signatures(docs: DataFrame, rarity) -> DataFrame:
-    """Per document, the digest of its text and its band hashes; none for a text without words."""
+    """Per document, the digest of its text, its band hashes and its samples; none for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = ConsistentSampler()
+        number = np.arange(BANDS * ROWS, dtype=np.uint64)
         for block in blocks(batches, "_text", _BLOCK):
-            bands = [sampler.bands(found, weights(found, counts, rarity.value)) if len(found) else [] for found, counts in shingles(block.column("_text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["_id", "_key", "bands"])
+            bands, samples = [], []
+            for found, counts in shingles(block.column("_text").to_pylist()):
+                chosen = sampler.samples(found, weights(found, counts, rarity.value)) if len(found) else None
+                bands.append([] if chosen is None else sampler.bands(chosen))
+                # with its number in it, a sample only equals the same one of another text
+                samples.append([] if chosen is None else (mix(chosen + number) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            columns = [pa.array(bands, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), *columns], names=["_id", "_key", "bands", "samples"])
 
-    return docs.select("_id", "_key", F.col("_text").cast("binary").alias("_text")).mapInArrow(sign, "_id long, _key binary, bands array<long>")
+    rows = docs.select("_id", "_key", F.col("_text").cast("binary").alias("_text"))
+    return rows.mapInArrow(sign, "_id long, _key binary, bands array<long>, samples array<int>")
 
 
 def _compared(pairs: DataFrame, bodies: DataFrame, rarity) -> DataFrame:
@@ -187,21 +197,33 @@ def _compared(pairs: DataFrame, bodies: DataFrame, rarity) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long, similarity double")
 
 
-def _pairs_apart(member: DataFrame, compared: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that share a bucket, lie in different components and may be close.
+def _pairs_apart(compared: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) with a common centre that lie in different components and may be close.
 
-    ``member`` has each bucket's texts and its centre, to which all of them have
-    been ``compared``. One minus the similarity is a distance: two texts that
-    are not about equally far from the centre can't be close to each other.
+    One minus the similarity is a distance, so two texts can't be close if one
+    is much farther from the centre than the other. Of the rest, those that
+    agree in ``AGREE`` samples are worth a comparison of the texts.
     """
-    known = member.join(compared.select(F.col("a").alias("text"), F.col("b").alias("center"), "similarity"), ["text", "center"])
-    known = known.join(labels.withColumnRenamed("node", "text"), "text", "left").withColumn("component", F.coalesce("component", "text"))
-    # the centre itself has been compared with all others, so it needs no row
-    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    known = stored(known.join(mixed, "bucket").select("bucket", "text", "component", "similarity"))
-    a, b = (known.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("text", "component", "similarity")]) for k in "ab")
-    may_be_close = (F.col("component_a") < F.col("component_b")) & (F.abs(F.col("similarity_a") - F.col("similarity_b")) <= 1 - similarity + _SLACK)
-    return a.join(b, "bucket").where(may_be_close).select(F.col("text_a").alias("a"), F.col("text_b").alias("b")).distinct()
+    known = compared.select(F.col("a").alias("text"), F.col("b").alias("center"), "similarity").join(labels.withColumnRenamed("node", "text"), "text", "left")
+    known = known.withColumn("component", F.coalesce("component", "text"))
+    mixed = known.groupBy("center").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("center")
+    known = stored(known.join(mixed, "center").join(texts.select("text", "samples"), "text"))
+    a, b = (known.select("center", *[F.col(c).alias(f"{c}_{k}") for c in ("text", "component", "similarity", "samples")]) for k in "ab")
+    as_far = F.abs(F.col("similarity_a") - F.col("similarity_b")) <= 1 - similarity + _SLACK
+    agree = F.size(F.array_intersect("samples_a", "samples_b")) >= AGREE
+    pairs = a.join(b, "center").where((F.col("component_a") < F.col("component_b")) & as_far & agree)
+    return pairs.select(F.col("text_a").alias("a"), F.col("text_b").alias("b")).distinct()
+
+
+def _with_key_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``_key`` is in a table, and few others, without a shuffle.
+
+    The keys set bits in a table of at most 2^18 words, which every task holds.
+    """
+    bit = F.xxhash64("_key").bitwiseAND((1 << 24) - 1)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+    bits = stored(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(mask) != 0).select(*rows.columns)
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -212,9 +234,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     those that share two neighbouring bands in a narrower one as well. In every
     bucket each text is compared with the most central one, whose other buckets
     are largest: in a family of edited copies, that is the original. This links
-    most of a large family without a list of its pairs. All other pairs of a
-    bucket that are still apart, and that their distances to its centre allow
-    to be close, are compared after that. Linked texts form a class.
+    most of a large family without a list of its pairs. Other pairs with a
+    common centre that are still apart are compared after that, if their
+    distances to it and their samples allow them to be close. Linked texts form
+    a class.
 
     Returns the id, ``class_id`` (smallest id in the class) and ``class_size``.
     Texts without words, null ones included, are equal texts. A null id is
@@ -226,7 +249,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, text))
     signed = stored(_signatures(keyed, rarity))
-    texts = signed.groupBy("_key").agg(F.max("_id").alias("_id"), F.first("bands").alias("bands"))
+    texts = signed.groupBy("_key").agg(F.max("_id").alias("_id"), *[F.first(c).alias(c) for c in ("bands", "samples")])
     texts = stored(texts.withColumn("text", F.monotonically_increasing_id()))  # fixed once written
     # a bucket per band, and a narrower one per pair of neighbouring bands
     after = lambda i: F.get("bands", (i + 1) % BANDS)
@@ -236,15 +259,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     member = stored(member.join(shared, "bucket"))
     score = member.groupBy("text").agg(F.sum(F.log2("n")).alias("score"))
     centers = stored(member.join(score, "text").groupBy("bucket").agg(F.max(F.struct("score", "text"))["text"].alias("center")))
-    member = stored(member.join(centers, "bucket").where("text <> center").select("bucket", "text", "center"))
-    pairs = member.select(F.col("text").alias("a"), F.col("center").alias("b")).distinct()
+    pairs = stored(member.join(centers, "bucket").where("text <> center").select(F.col("text").alias("a"), F.col("center").alias("b")).distinct())
     wanted = stored(pairs.select(F.col("a").alias("text")).union(pairs.select("b")).distinct().join(texts.select("text", "_key", "_id"), "text"))
-    bodies = stored(keyed.join(wanted, ["_key", "_id"]).select("text", "_text"))
+    bodies = stored(_with_key_in(keyed, wanted).join(wanted, ["_key", "_id"]).select("text", "_text"))
     compared = stored(_compared(pairs, bodies, rarity))
     release_shuffles(docs.sparkSession)
     links = compared.where(F.col("similarity") >= similarity)
     labels = stored(component_labels(links, "a", "b"))
-    apart = stored(_pairs_apart(member, compared, labels, similarity))
+    apart = stored(_pairs_apart(compared, labels, texts, similarity))
     more = stored(_compared(apart, bodies, rarity).where(F.col("similarity") >= similarity))
     if not more.isEmpty():
         labels = stored(component_labels(links.union(more), "a", "b"))
