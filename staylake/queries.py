@@ -647,12 +647,11 @@ def host_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
 def property_mart_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Mart 2 read back from the warehouse, sorted by its keys (nulls last).
 
-    Reads the stored table of the last refresh; builds it first if the
-    warehouse has none yet.
+    Reads the table as last stored; builds it first if the warehouse has none yet.
     """
     wh = _warehouse(spark, folder)
     if not wh.has("datamart", "dm_property_type"):
-        refresh.full_refresh(read_raw_tables(spark, folder), wh).collect()
+        _built(spark, folder, "dm_property_type")
     mart = wh.read("datamart", "dm_property_type")
     cols = dm_property_type_columns()
     return mart.select(*cols).orderBy(*[F.asc_nulls_last(c) for c in ("property_type", "room_type", "accommodates", "month_year")])
