@@ -6,72 +6,60 @@ Everything here is Spark SQL expressions; no Python runs on the executors.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.common import small_side, stored
+from staylake.llm.topics import with_topics
 
-#: Words that name a topic; the first topic with a hit wins, all other text is "prose".
-TOPIC_WORDS = {
-    "legal": ("rights reserved", "copyright", "license", "warranty"),
-    "contact": ("@", "http://", "https://"),
-    "code": ("();", "{", "</", "def ", "import "),
-}
-#: Share of each value of a marginal, raised to this power, when no targets are given: below 1 it lifts small groups.
+#: Without given targets, the tokens of each cell are raised to this power to find some: below 1 it lifts small groups.
 TEMPER = 0.7
-#: Relative gap between reached and wanted marginals at which raking ends.
+#: Share of all tokens in the wrong group of a marginal at which raking ends.
 TOLERANCE = 1e-6
 #: Missing sources and languages form this group.
 NONE = "(none)"
 DIMS = ("source", "lang", "topic")
 
 
-def topic_of(text: Column) -> Column:
-    """A coarse topic by key words."""
-    low = F.lower(F.coalesce(text, F.lit("")))
-    hit = lambda words: reduce(lambda a, b: a | b, [low.contains(w) for w in words])
-    return reduce(lambda rest, topic: F.when(hit(TOPIC_WORDS[topic]), F.lit(topic)).otherwise(rest), reversed(TOPIC_WORDS), F.lit("prose"))
-
-
 def rake(cells: DataFrame, dims: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None, temper: float = TEMPER) -> DataFrame:
     """Fit the ``tokens`` of each cell to target marginals by iterative proportional fitting.
 
-    ``cells`` has one row per combination of ``dims``. A marginal without given
-    ``targets`` gets its own shares raised to ``temper``; values missing from
-    given targets get nothing. Adds ``weight`` (fitted tokens). Sweeps go on
-    until the marginals fit, or until a further round of sweeps no longer
-    brings them closer, which happens when empty cells make the targets
-    impossible; the last marginal then fits and the others are as near as
-    raking gets.
+    ``cells`` has one row per combination of ``dims``. With ``targets``, the
+    marginals named there are fitted and the others are left free; values
+    missing from a target get nothing. Without, the targets are the marginals
+    of the same cells with their tokens raised to ``temper``, which can always
+    be met together. Adds ``weight`` (fitted tokens). Sweeps go on until the
+    marginals fit, or until they no longer come closer, which happens when
+    empty cells make given targets impossible; the last marginal then fits and
+    the others are as near as raking gets.
     """
     tokens = F.col("tokens").cast("double")
+    dims_fitted = [d for d in dims if not targets or d in targets]
+    total, lifted = cells.agg(F.sum(tokens), F.sum(tokens**temper)).first()
     rows = cells.withColumn("weight", tokens)
-    for d in dims:
-        rows = rows.withColumn(f"_t_{d}", F.sum(tokens).over(Window.partitionBy(d)))
-    rows = rows.checkpoint()
-    sums = rows.agg(F.sum("weight"), *[F.sum(tokens * F.col(f"_t_{d}") ** (temper - 1)) for d in dims]).first()
-    total = sums[0] or 1.0
-    for d, norm in zip(dims, sums[1:]):
-        want = F.col(f"_t_{d}") ** temper / F.lit(norm or 1.0)
-        if targets and d in targets:
+    for d in dims_fitted:
+        if targets:
             whole = sum(targets[d].values())
             given = F.create_map(*[F.lit(x) for k, v in targets[d].items() for x in (k, v / whole)])
             want = F.coalesce(F.element_at(given, F.col(d)), F.lit(0.0))
-        rows = rows.withColumn(f"_t_{d}", want * total)
+        else:
+            want = F.sum(tokens**temper).over(Window.partitionBy(d)) / F.lit(lifted or 1.0)
+        rows = rows.withColumn(f"_t_{d}", want * F.lit(float(total or 1)))
     gap = None
-    while True:
+    while dims_fitted:
         for _ in range(4):
-            for d in dims:
+            for d in dims_fitted:
                 reached = F.sum("weight").over(Window.partitionBy(d))
                 rows = rows.withColumn("weight", F.when(reached > 0, F.col("weight") * F.col(f"_t_{d}") / reached).otherwise(0.0))
         rows = rows.checkpoint()
-        checked = rows.select(*[F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col(f"_t_{d}")).alias(f"_g_{d}") for d in dims])
-        now = (checked.agg(F.max(F.greatest(*[f"_g_{d}" for d in dims]))).first()[0] or 0.0) / total
-        if now <= TOLERANCE or (gap is not None and now > 0.9 * gap):
-            return rows.select(*dims, "tokens", "weight")
+        off = lambda d: F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col(f"_t_{d}")) / F.count("*").over(Window.partitionBy(d))
+        sums = rows.select(*[off(d).alias(f"_g_{d}") for d in dims_fitted]).groupBy().sum().first()
+        now = max(g or 0.0 for g in sums) / (total or 1)
+        if now <= TOLERANCE or (gap is not None and gap - now < TOLERANCE / 10):
+            break
         gap = now
+    return rows.select(*dims, "tokens", "weight")
 
 
 def _scale(cells: DataFrame, lift: Column, share: float) -> float:
@@ -94,6 +82,7 @@ def mix_to_targets(
     text: str = "text",
     source: str = "source",
     lang: str = "lang",
+    topic: str | None = None,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Sampling probability and decision of every document, so that kept tokens meet the target shares.
@@ -101,24 +90,19 @@ def mix_to_targets(
     Tokens are summed per source, language and topic, raked to the targets, and
     a document is kept with the probability of its cell, its fitted over its
     real tokens, scaled so that ``share`` of all tokens is expected to stay.
-    Cells too small for what the targets ask of them are kept whole. The decision is a hash of the id (of the text where the id
-    is null), so it can be repeated. A document without words weighs one token.
+    Cells too small for what the targets ask of them are kept whole. The
+    decision is a hash of the id (of the text where the id is null). A document
+    without words weighs one token. ``topic`` names a column of topics; without
+    it, topics are found by clustering (see :func:`with_topics`).
 
     Returns the ``keep`` columns, the cell, ``n_tokens``, ``probability`` and ``kept``.
     """
     group = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(NONE))
     body = F.btrim(F.coalesce(F.col(text), F.lit("")))
     draw = F.coalesce(F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id, F.lit(seed))), F.xxhash64(text, F.lit(seed)))
-    rows = stored(
-        docs.select(
-            F.struct(*keep).alias("row"),
-            group(source).alias("source"),
-            group(lang).alias("lang"),
-            topic_of(F.col(text)).alias("topic"),
-            F.size(F.split(body, "[\\x20\\x09-\\x0D]+", -1)).cast("long").alias("n_tokens"),
-            (F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("draw"),
-        )
-    )
+    groups = [group(source).alias("source"), group(lang).alias("lang")] + ([group(topic).alias("topic")] if topic else [])
+    rows = docs.select(F.struct(*keep).alias("row"), *groups, F.size(F.split(body, "[\\x20\\x09-\\x0D]+", -1)).cast("long").alias("n_tokens"), (F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("draw"), F.col(text).alias("_text"))
+    rows = stored((rows if topic else with_topics(rows, "_text")).drop("_text"))
     cells = stored(rake(rows.groupBy(*DIMS).agg(F.sum("n_tokens").alias("tokens")), DIMS, targets))
     lift = F.col("weight") / F.col("tokens")
     odds = stored(cells.select(*DIMS, F.least(F.lit(1.0), lift * _scale(cells, lift, share)).alias("probability")))
