@@ -45,18 +45,30 @@ def _line_hashes(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
     return docs.select(*row_key("_doc", text), text).mapInArrow(hashes, "h1 long, h2 long, _id long, _text_hash long, place int")
 
 
+def _starts_document(run: pd.DataFrame) -> np.ndarray:
+    """1 for the first row of each document in each line's run, else 0."""
+    keys = run[["h1", "h2", "_id", "_text_hash"]].to_numpy()
+    return np.concatenate([[1], (keys[1:] != keys[:-1]).any(axis=1)]).astype(np.int32)
+
+
 def _judge_runs(min_docs: int):
     """Stream rows sorted by hash and document; pass on the lines to drop.
 
     A run of one hash that touches either end of the partition may go on in a
-    neighbour, so its rows are passed on undecided, with their hash.
+    neighbour, so its rows are passed on undecided, with their hash. There,
+    ``starts`` counts documents: it is null for the first and last document of
+    a batch, which may go on in the next one.
     """
 
     def decided(run: pd.DataFrame) -> pd.DataFrame:
-        keys = run[["h1", "h2", "_id", "_text_hash"]]
-        docs = (keys != keys.shift()).any(axis=1).groupby([run["h1"], run["h2"]], sort=False).transform("sum")
+        docs = pd.Series(_starts_document(run), run.index).groupby([run["h1"], run["h2"]], sort=False).transform("sum")
         newest = run.groupby(["h1", "h2"], sort=False)["_id"].transform("first")
-        return run[(docs >= min_docs) & (run["_id"] != newest)].assign(is_open=False)
+        return run[(docs >= min_docs) & (run["_id"] != newest)].assign(is_open=False, starts=None)
+
+    def undecided(run: pd.DataFrame) -> pd.DataFrame:
+        docs = run[["_id", "_text_hash"]].to_numpy()
+        edge = (docs == docs[0]).all(axis=1) | (docs == docs[-1]).all(axis=1)
+        return run.assign(is_open=True, starts=pd.Series(_starts_document(run), run.index).astype("Int32").mask(edge))
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []  # rows of the hash seen last
@@ -77,12 +89,12 @@ def _judge_runs(min_docs: int):
                 held, ready = [ready[same], *held], ready[~same]
             if first and len(ready):
                 opening = (ready["h1"] == ready["h1"].iloc[0]) & (ready["h2"] == ready["h2"].iloc[0])
-                yield ready[opening].assign(is_open=True)
+                yield undecided(ready[opening])
                 ready, first = ready[~opening], False
             if len(ready):
                 yield decided(ready)
         for rest in held:
-            yield rest.assign(is_open=True)
+            yield undecided(rest)
 
     return judge
 
@@ -103,11 +115,14 @@ def dropped_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     order = [F.col("h1"), F.col("h2"), F.col("_id").desc(), F.col("_text_hash").desc(), F.col("place")]
     judged = stored(
         lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-            _judge_runs(min_docs), "h1 long, h2 long, _id long, _text_hash long, place int, is_open boolean"
+            _judge_runs(min_docs), "h1 long, h2 long, _id long, _text_hash long, place int, is_open boolean, starts int"
         )
     )
     undecided = judged.where("is_open")
-    runs = undecided.groupBy("h1", "h2").agg(F.count_distinct("_id", "_text_hash").alias("docs"), F.max("_id").alias("newest"))
+    # documents inside a batch are summed up in their task; only those at its edges, two a batch, are compared
+    edge = F.when(F.col("starts").isNull(), F.struct("_id", "_text_hash"))
+    docs_found = F.coalesce(F.sum("starts"), F.lit(0)) + F.count_distinct(edge)
+    runs = undecided.groupBy("h1", "h2").agg(docs_found.alias("docs"), F.max("_id").alias("newest"))
     # at most two runs a task, so the table stays small at any size
     settled = undecided.join(F.broadcast(runs), ["h1", "h2"]).where((F.col("docs") >= min_docs) & (F.col("_id") < F.col("newest")))
     drops = judged.where("not is_open").select("_id", "_text_hash", "place").union(settled.select("_id", "_text_hash", "place"))
