@@ -17,6 +17,8 @@ from staylake.llm.common import blocks
 
 #: Pages whose texts the training pages are composed of, and how many are composed.
 SAMPLE_PAGES = 100
+#: Longer pages lend no texts for training, so that the sample fits the driver; they are extracted like all others.
+SAMPLE_CHARS = 1_000_000
 TRAINING_PAGES = 600
 #: Elements that stand inside a line of text; all others begin a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -256,16 +258,22 @@ def train_page_model(pages: Sequence[str], n: int = TRAINING_PAGES, seed: int =
     return PageModel([Page(compose_page(paragraphs, phrases, draw)) for _ in range(n)])
 
 
+def _sample(pages: DataFrame, html: str, n: int) -> list[str]:
+    """Sources of ``n`` different pages, picked by hash; only those pages leave their tasks."""
+    marked = pages.select(F.xxhash64(html).alias("mark"), F.col(html).alias("html")).where(F.length("html") < SAMPLE_CHARS)
+    marks = [r[0] for r in marked.select("mark").distinct().orderBy("mark").limit(n).collect()]
+    return [r["html"] for r in marked.where(F.col("mark").isin(marks)).groupBy("mark").agg(F.min("html").alias("html")).orderBy("mark").collect()]
+
+
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", sample: int = SAMPLE_PAGES) -> DataFrame:
     """``text`` (main text, empty if none) and ``n_chars`` of every page.
 
     The model is trained first, on layouts filled with the texts of ``sample``
-    pages, and sent to the executors; its size does not depend on the number
-    of pages. Every page is then judged by itself, from its whole source. A
+    different pages of less than ``SAMPLE_CHARS`` characters, and sent to the
+    executors; its size does not depend on the number of pages. Every page is then judged by itself, from its whole source. A
     null source counts as empty.
     """
-    picked = pages.select(page_id, html).where(F.length(html) < 1_000_000).orderBy(F.xxhash64(page_id), page_id).limit(sample)
-    model = pages.sparkSession.sparkContext.broadcast(train_page_model([r[1] for r in picked.collect()]))
+    model = pages.sparkSession.sparkContext.broadcast(train_page_model(_sample(pages, html, sample)))
     kind = pages.schema[page_id].dataType.simpleString()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
