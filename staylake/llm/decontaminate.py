@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from staylake.llm.common import blocks
+from staylake.llm.common import blocks, small_side, stored
 from staylake.llm.repeats import suffix_order
 
 #: Consecutive words of an item that count as its text; a shorter item counts as a whole.
@@ -154,7 +157,7 @@ def merge_spans(spans: list[int]) -> list[int]:
 
 
 def _passes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """Benchmark items in groups of bounded size; the driver holds one group at a time."""
+    """Benchmark items in groups of bounded size, each read when the one before is done with."""
     group, size = [], 0
     for row in benchmark.select(F.col(item_id).cast("string"), text).where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
         group.append((row[0], split_words(row[1])))
@@ -170,15 +173,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """The documents with ``_n_words``, ``_spans`` of words to remove and ``_items`` found.
 
     Every task indexes its shard of the documents and searches it for all
-    windows of 13 consecutive words of the benchmark. A benchmark too large for
-    one pass is searched in several, over all documents each. Nothing is
-    shuffled. A null text has no words; items without id or text are ignored.
+    windows of 13 consecutive words of the benchmark, and nothing is shuffled.
+    A benchmark too large for one pass is searched in several. Each further
+    pass stores what it finds, once per different text, before the next group
+    of items is read; the finds are then joined to the documents by a hash of
+    the text. A null text has no words; items without id or text are ignored.
     """
-    rows = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_spans": F.array().cast("array<int>"), "_items": F.array().cast("array<string>")})
-    schema = rows.schema
-    for group in [*_passes(benchmark, item_id, item_text)] or [[]]:
-        rows = rows.mapInArrow(_search(rows.sparkSession.sparkContext.broadcast(group), text), schema)
-    return rows
+    search = lambda rows, group: _blank(rows).mapInArrow(_search(rows.sparkSession.sparkContext.broadcast(group), text), _blank(rows).schema)
+    groups = _passes(benchmark, item_id, item_text)
+    rows = search(docs, next(groups, []))
+    mark = F.md5(F.col(text).cast("binary"))
+    finds = [stored(search(docs.select(text), group).where(F.size("_items") > 0).select(mark.alias("_mark"), "_spans", "_items").dropDuplicates(["_mark"])) for group in groups]
+    if not finds:
+        return rows
+    more = reduce(DataFrame.union, finds).groupBy("_mark").agg(F.flatten(F.collect_list("_spans")).alias("_more_spans"), F.flatten(F.collect_list("_items")).alias("_more_items"))
+    none = lambda column: F.coalesce(column, F.array())
+    both = rows.withColumn("_mark", mark).join(small_side(stored(more)), "_mark", "left")
+    both = both.withColumn("_spans", _merged(F.concat("_spans", none("_more_spans")))).withColumn("_items", F.array_sort(F.array_union("_items", none("_more_items"))))
+    return both.select(*rows.columns)
+
+
+def _blank(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"_n_words": F.lit(0).cast("long"), "_spans": F.array().cast("array<int>"), "_items": F.array().cast("array<string>")})
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _merged(spans: pd.Series) -> pd.Series:
+    return spans.map(lambda s: merge_spans(list(s)))
 
 
 def _search(group, text: str):
@@ -187,9 +208,7 @@ def _search(group, text: str):
         for block in blocks(batches, text):
             texts = [split_words(t) for t in block.column(text).to_pylist()]
             spans, items = phrases.search(texts)
-            old = zip(block.column("_spans").to_pylist(), block.column("_items").to_pylist())
-            both = [(merge_spans(s + a), sorted(i | {*b})) for s, i, (a, b) in zip(spans, items, old)]
-            new = {"_n_words": pa.array([len(t) for t in texts], pa.int64()), "_spans": pa.array([s for s, _ in both], pa.list_(pa.int32())), "_items": pa.array([i for _, i in both], pa.list_(pa.string()))}
+            new = {"_n_words": pa.array([len(t) for t in texts], pa.int64()), "_spans": pa.array(spans, pa.list_(pa.int32())), "_items": pa.array(map(sorted, items), pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(n, block.column(i)) for i, n in enumerate(block.schema.names)], names=block.schema.names)
 
     return search
