@@ -36,10 +36,14 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table, by its measured size, may go to every task or lie in one."""
+    return (rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def small_side(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; otherwise leave the join to Spark."""
-    size = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def row_key(doc_id: str, text: str) -> list[Column]:

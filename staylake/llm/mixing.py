@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.common import small_side, stored
+from staylake.llm.common import is_small, small_side, stored
 from staylake.llm.topics import with_topics
 
 #: Without given targets, the tokens of each cell are raised to this power to find some: below 1 it lifts small groups.
@@ -36,8 +36,11 @@ def rake(cells: DataFrame, dims: Sequence[str], targets: Mapping[str, Mapping[st
     """
     tokens = F.col("tokens").cast("double")
     dims_fitted = [d for d in dims if not targets or d in targets]
+    cells = cells.select(*dims, "tokens").checkpoint()
     total, lifted = cells.agg(F.sum(tokens), F.sum(tokens**temper)).first()
-    rows = cells.withColumn("weight", tokens)
+    # a small table lies in one partition, so that sweeps shuffle nothing
+    placed = (lambda table: table.coalesce(1)) if is_small(cells) else (lambda table: table)
+    rows = placed(cells).withColumn("weight", tokens)
     for d in dims_fitted:
         if targets:
             whole = sum(targets[d].values())
@@ -50,12 +53,11 @@ def rake(cells: DataFrame, dims: Sequence[str], targets: Mapping[str, Mapping[st
     while dims_fitted:
         for _ in range(4):
             for d in dims_fitted:
-                reached = F.sum("weight").over(Window.partitionBy(d))
-                rows = rows.withColumn("weight", F.when(reached > 0, F.col("weight") * F.col(f"_t_{d}") / reached).otherwise(0.0))
-        rows = rows.checkpoint()
-        off = lambda d: F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col(f"_t_{d}")) / F.count("*").over(Window.partitionBy(d))
-        sums = rows.select(*[off(d).alias(f"_g_{d}") for d in dims_fitted]).groupBy().sum().first()
-        now = max(g or 0.0 for g in sums) / (total or 1)
+                group = Window.partitionBy(d)
+                rows = rows.withColumn("_sum", F.sum("weight").over(group)).withColumn(f"_g_{d}", F.abs(F.col("_sum") - F.col(f"_t_{d}")) / F.count("*").over(group))
+                rows = rows.withColumn("weight", F.when(F.col("_sum") > 0, F.col("weight") * F.col(f"_t_{d}") / F.col("_sum")).otherwise(0.0))
+        rows = placed(rows.checkpoint())
+        now = max(g or 0.0 for g in rows.select([f"_g_{d}" for d in dims_fitted]).groupBy().sum().first()) / (total or 1)
         if now <= TOLERANCE or (gap is not None and gap - now < TOLERANCE / 10):
             break
         gap = now
@@ -93,7 +95,8 @@ def mix_to_targets(
     Cells too small for what the targets ask of them are kept whole. The
     decision is a hash of the id (of the text where the id is null). A document
     without words weighs one token. ``topic`` names a column of topics; without
-    it, topics are found by clustering (see :func:`with_topics`).
+    it, topics are found by clustering (see :func:`with_topics`). As their words
+    belong to a language, found topics are told apart by language.
 
     Returns the ``keep`` columns, the cell, ``n_tokens``, ``probability`` and ``kept``.
     """
@@ -102,7 +105,9 @@ def mix_to_targets(
     draw = F.coalesce(F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id, F.lit(seed))), F.xxhash64(text, F.lit(seed)))
     groups = [group(source).alias("source"), group(lang).alias("lang")] + ([group(topic).alias("topic")] if topic else [])
     rows = docs.select(F.struct(*keep).alias("row"), *groups, F.size(F.split(body, "[\\x20\\x09-\\x0D]+", -1)).cast("long").alias("n_tokens"), (F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("draw"), F.col(text).alias("_text"))
-    rows = stored((rows if topic else with_topics(rows, "_text")).drop("_text"))
+    if not topic:
+        rows = with_topics(rows, "_text").withColumn("topic", F.concat_ws(" ", "lang", "topic"))
+    rows = stored(rows.drop("_text"))
     cells = stored(rake(rows.groupBy(*DIMS).agg(F.sum("n_tokens").alias("tokens")), DIMS, targets))
     lift = F.col("weight") / F.col("tokens")
     odds = stored(cells.select(*DIMS, F.least(F.lit(1.0), lift * _scale(cells, lift, share)).alias("probability")))
