@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staylake.plans import (
     census, cleaning, comparisons, corrected, delivery, disclosure, drift, graph, history, incremental, keyed_tables, listing_months, market, marts, models,
-    refresh, staging, star, summaries, superhosts, vintages,
+    refresh, relisting, staging, star, summaries, superhosts, vintages,
 )
 from staylake.functions import month_ordinal
 from staylake.functions.dates import utc_moment
@@ -546,6 +546,11 @@ def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
     return listing_months.listing_survival(_star(spark, folder).snapshot)
 
 
+def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that left the market and came back under a new id, with the probability that both are one place."""
+    return relisting.relisted_listings(_star(spark, folder).snapshot)
+
+
 def superhost_price_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Price ratio of a listing with and without superhost status."""
     return superhosts.superhost_price_effect(_star(spark, folder).snapshot)
