@@ -21,6 +21,15 @@ def test_refresh_counts_match_jobs_and_rerun_is_identical(spark, data_dir, scrat
     assert sorted(map(repr, wh.read("datamart", "dm_listing_neighbourhood").collect())) == mart_1
 
 
+def test_writers_leave_each_others_unfinished_entries_alone(spark, scratch):
+    wh = Warehouse(spark, str(scratch / "wh"))
+    unfinished = scratch / "wh" / "datamart" / "t" / "_versions" / "_temporary" / "0"
+    unfinished.mkdir(parents=True)
+    wh.write("datamart", "t", spark.range(3))
+    wh.write("datamart", "t", spark.range(4))
+    assert unfinished.exists() and wh.read("datamart", "t").count() == 4
+
+
 def test_failed_write_keeps_previous_version(spark, scratch):
     wh = Warehouse(spark, str(scratch / "wh"))
     wh.write("datamart", "t", spark.range(3))
