@@ -5,6 +5,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.llm import html_text, mixing, near_dups, secret_scan, token_counts, topics
 
@@ -103,6 +104,14 @@ def test_topics_part_texts_by_their_words(spark):
     assert {got[150], got[151], got[152]} == {topics.NO_TOPIC}
 
 
+def test_topics_are_learnt_from_every_text(spark):
+    subjects = ["harbour vessel anchor", "oven flour butter"]
+    texts = spark.createDataFrame([(i, f"{subjects[i % 2]} {'x' * (i + 1)}") for i in range(8)], "doc_id long, text string")
+    empty = spark.range(100, 2_000_100).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    got = {r["doc_id"]: r["topic"] for r in topics.with_topics(texts.unionByName(empty), topics=2, vocabulary=6).where("text is not null").collect()}
+    assert len({got[i] for i in (0, 2, 4, 6)}) == len({got[i] for i in (1, 3, 5, 7)}) == 1 and got[0] != got[1]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_piece_counts_equal_greedy_matching(seed):
     draw = random.Random(seed)
