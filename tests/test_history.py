@@ -140,3 +140,24 @@ def test_repeated_deliveries(spark):
     lines = [("1", "a", 5), ("1", "a", 5), ("2", "a", 5), ("2", "b", 6), ("3", "a", 5), (None, "a", 5), (None, "a", 5)]
     staged = spark.createDataFrame(lines, "listing_id string, source_file string, price long").selectExpr("*", "'10_2020' month_year")
     _same(history.listing_month_duplicates(staged), [("1", "10_2020", 2, 1, 1), ("2", "10_2020", 2, 2, 2)])
+
+
+def test_differing_rows_counts_repeats_and_nulls(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "host_id string, version int")
+    left = table(("a", 1), ("a", 1), (None, 2), ("b", None))
+    assert history.differing_rows(left, table(("b", None), (None, 2), ("a", 1), ("a", 1))).isEmpty()
+    rows = history.differing_rows(left, table(("a", 1), (None, 2), ("b", None), ("c", 3))).collect()
+    assert {tuple(r) for r in rows} == {("a", 1, 1), ("c", 3, -1)}
+
+
+def test_history_merge_works_out_host_months_once(spark, tmp_path, monkeypatch):
+    from staylake import queries
+
+    columns = "listing_id string, month_year string, host_id string, host_name string, host_since string, host_superhost string, host_neighbourhood string"
+    rows = [("1", "12_2020", "7", "A", None, "t", "North"), ("1", "01_2021", "7", "B", None, "t", "North"), ("2", "01_2021", "8", "C", None, None, None)]
+    snapshot, calls, real = spark.createDataFrame(rows, columns), [], history.host_month_attributes
+    monkeypatch.setattr(queries, "_star", lambda *_: type("Star", (), {"snapshot": snapshot}))
+    monkeypatch.setattr(history, "host_month_attributes", lambda table: calls.append(1) or real(table))
+    merged = queries.host_scd2_merge(spark, str(tmp_path)).select("host_id", "version", "valid_from", "valid_to", "change").collect()
+    assert {tuple(r) for r in merged} == {("7", 1, "12_2020", "12_2020", "closed"), ("7", 2, "01_2021", "01_2021", "opened"), ("8", 1, "01_2021", "01_2021", "opened")}
+    assert len(calls) == 1
