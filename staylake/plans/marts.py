@@ -86,11 +86,56 @@ def weighted_host_prices(fact: DataFrame, listing: DataFrame, hosting: DataFrame
     return joined.withColumn("_w", F.col("_repeats") * F.coalesce(F.col("_host_rows"), F.lit(1)))
 
 
-def _weighted_mean(value: Column, weight: Column) -> Column:
+def _exact(c: Column) -> Column:
     # weights grow with a host's rows, so their products can outgrow 64 bits
-    keep, exact = value.isNotNull(), lambda c: c.cast("decimal(19,0)")
-    total = F.sum(F.when(keep, exact(value) * exact(weight)))
-    return total.cast("double") / F.sum(F.when(keep, exact(weight))).cast("double")
+    return c.cast("decimal(19,0)")
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    keep = value.isNotNull()
+    total = F.sum(F.when(keep, _exact(value) * _exact(weight)))
+    return total.cast("double") / F.sum(F.when(keep, _exact(weight))).cast("double")
+
+
+def _host_and_price_figures(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    """Distinct hosts and weighted price statistics per group, from the rows of :func:`weighted_host_prices`.
+
+    Each row counts once for its host and once for its price. Hosts and prices
+    are summed up on their own first, so the median sees one row per price and
+    no row is kept for a host and a price together.
+    """
+    matched, any_super, w = F.col("_host_rows").isNotNull(), F.coalesce("_any_super", F.lit(False)), F.col("_w")
+    rated = F.when(F.col("_rating").isNotNull(), _exact(w))
+    of_host = {
+        "_host": F.col("host_id"),
+        "_matched": matched,
+        "_super": any_super,
+        "_other": ~matched | F.col("_any_other"),
+        "_zero": any_super & (F.col("host_id") == SENTINEL),
+    }
+    of_price = {"_price": F.col("_price"), "_w": w, "_ratings": _exact(F.col("_rating")) * rated, "_rated": rated}
+    types = rows.select(*[c.alias(n) for n, c in (of_host | of_price).items()]).schema
+
+    def part(values: dict[str, Column]) -> Column:
+        return F.struct(*[values.get(t.name, F.lit(None)).cast(t.dataType).alias(t.name) for t in types])
+
+    parts = rows.select(*group, F.inline(F.array(part(of_host), part(of_price))))
+    sums = [F.sum(c).alias(c) for c in ("_w", "_ratings", "_rated")]
+    flags = [F.bool_or(c).alias(c) for c in ("_other", "_zero")]
+    hosts = parts.groupBy(*group, "_host", "_price").agg(F.bool_or("_matched").alias("_matched"), F.bool_or("_super").alias("_super"), *flags, *sums)
+    prices = hosts.groupBy(*group, "_price").agg(F.count_if("_matched").alias("_hosts"), F.count_if("_super").alias("_supers"), *flags, *sums)
+    price = F.col("_price")
+    return prices.groupBy(*group).agg(
+        F.sum("_hosts").alias("total_distinct_hosts"),
+        F.sum("_supers").alias("_supers"),
+        F.bool_or("_other").alias("_has_other"),
+        F.bool_or("_zero").alias("_super_is_zero"),
+        F.min(price).alias(PRICE_COLUMNS[0]),
+        F.max(price).alias(PRICE_COLUMNS[1]),
+        _weighted_mean(price, w).alias(PRICE_COLUMNS[2]),
+        F.percentile(price, F.lit(0.5), w).alias(PRICE_COLUMNS[3]),
+        (F.sum("_ratings").cast("double") / F.sum("_rated").cast("double")).alias("true_avg_review_score_rating"),
+    )
 
 
 def superhost_price(
@@ -102,20 +147,7 @@ def superhost_price(
     value '0' that every non-superhost joined row contributes, so a group with
     any such row counts one more; a superhost whose id is '0' is that value.
     """
-    rows = weighted_host_prices(fact, listing, hosting, keys)
-    matched = F.col("_host_rows").isNotNull()
-    price, w = F.col("_price"), F.col("_w")
-    out = rows.groupBy(*keys, "month_year").agg(
-        F.count_distinct(F.when(matched, F.col("host_id"))).alias("total_distinct_hosts"),
-        F.count_distinct(F.when(F.col("_any_super"), F.col("host_id"))).alias("_supers"),
-        F.bool_or(~matched | F.col("_any_other")).alias("_has_other"),
-        F.bool_or(F.coalesce(F.col("_any_super"), F.lit(False)) & (F.col("host_id") == SENTINEL)).alias("_super_is_zero"),
-        F.min(price).alias(PRICE_COLUMNS[0]),
-        F.max(price).alias(PRICE_COLUMNS[1]),
-        _weighted_mean(price, w).alias(PRICE_COLUMNS[2]),
-        F.percentile(price, F.lit(0.5), w).alias(PRICE_COLUMNS[3]),
-        _weighted_mean(F.col("_rating"), w).alias("true_avg_review_score_rating"),
-    )
+    out = _host_and_price_figures(weighted_host_prices(fact, listing, hosting, keys), (*keys, "month_year"))
     m = measures if measures is not None else listing_measures(listing, keys)
     listings = m.select(*[F.col(k).alias(f"_m_{k}") for k in (*keys, "month_year")], "_listings")
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in (*keys, "month_year")])

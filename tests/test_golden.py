@@ -128,3 +128,12 @@ def test_stored_tables_assemble_the_same_mart(star_tables):
     mart = marts.assemble_mart(marts.superhost_price(fact, listing, hosting, keys), figures, keys)
     want = marts.build_mart(fact, listing, hosting, keys)
     assert mart.columns == want.columns and _rows(mart, want.columns) == _rows(want, want.columns)
+
+
+def test_hosts_and_prices_are_summed_up_apart(star_tables):
+    """No row is repeated for each distinct count, with a median to keep for each host."""
+    _, listing, hosting, _, fact = star_tables
+    figures = marts.superhost_price(fact, listing, hosting, marts.AREA)
+    assert "Expand" not in figures._jdf.queryExecution().optimizedPlan().toString()
+    row = figures.where("listing_neighbourhood = 'alpha' and month_year = '11_2020'").first()
+    assert (row["total_distinct_hosts"], row["true_min_price_active_listings"], row["true_max_price_active_listings"]) == (2, 100, 400)
